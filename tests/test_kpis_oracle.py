@@ -1,0 +1,33 @@
+"""The monthly KPI reports agree with their SQL statements on the sample tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from carepulse.plans import reports
+from carepulse.sql_definitions import sql_definitions
+from tests.conftest import assert_same_rows, duck
+
+KPIS = [
+    "monthly_active_users",
+    "participation_rate",
+    "department_engagement",
+    "cohort_retention",
+    "noshow_telehealth",
+    "campaign_effectiveness",
+    "nps_csat_trends",
+    "executive_summary",
+]
+
+
+@pytest.mark.parametrize("name", KPIS)
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_kpi_matches_sql(spark, request, name, dataset):
+    root = request.getfixturevalue(dataset)
+    sql = sql_definitions()[name]
+    con = duck(root)
+    rel = con.execute(sql)
+    columns = [d[0] for d in rel.description]
+    expected = rel.fetchall()
+    df = getattr(reports, name)(spark, root)
+    assert_same_rows(df, expected, columns)
