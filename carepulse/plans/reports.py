@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import kpis
+from carepulse.operators import features, kpis
 from carepulse.sources.tables import Warehouse
 
 
@@ -50,3 +50,55 @@ def nps_csat_trends(spark: SparkSession, root: str) -> DataFrame:
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return kpis.executive_summary(w.portal_events, w.encounters, w.surveys, w.campaign_responses)
+
+
+def _features(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return features.patient_features(w.patients, w.portal_events, w.encounters, w.surveys)
+
+
+def _tiers(spark: SparkSession, root: str) -> DataFrame:
+    return features.engagement_tier(features.engagement_score(_features(spark, root)))
+
+
+def trailing_activity(spark: SparkSession, root: str) -> DataFrame:
+    return features.trailing_activity(Warehouse(spark, root).portal_events)
+
+
+def recency_tenure(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return features.recency_tenure(w.patients, w.portal_events)
+
+
+def behaviour_counts(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return features.behaviour_counts(w.patients, w.portal_events, w.encounters)
+
+
+def csat_median_impute(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return features.csat_median_impute(w.patients, w.surveys)
+
+
+def patient_features(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root)
+
+
+def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
+    return features.minmax_scale(_features(spark, root))
+
+
+def winsorize(spark: SparkSession, root: str) -> DataFrame:
+    return features.winsorize(_features(spark, root))
+
+
+def engagement_score(spark: SparkSession, root: str) -> DataFrame:
+    return features.engagement_score(_features(spark, root)).select("patient_id", "engagement_score")
+
+
+def engagement_tier(spark: SparkSession, root: str) -> DataFrame:
+    return _tiers(spark, root).select("patient_id", "engagement_score", "engagement_tier", "tier_order")
+
+
+def tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return features.tier_distribution(_tiers(spark, root))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every carepulse job relies on: UTC date arithmetic, adaptive
@@ -36,18 +39,28 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
-    Jobs that cut lineage or keep progress write below this folder, which
-    must be visible to every executor. It is read from ``spark.checkpoint.dir``
-    (or a directory already set on the SparkContext); carepulse never invents
-    a machine-local fallback.
+    Jobs that cut lineage or keep progress write below this folder, which must
+    be visible to every executor. It is read from ``spark.checkpoint.dir`` (or
+    a directory already set on the SparkContext). Only a single-machine
+    ``local`` session without one gets a fresh private folder, because there
+    the local disk is the shared disk; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running this job"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store or HDFS path) before running this job"
+            )
+        root = tempfile.mkdtemp(prefix="carepulse-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the shared checkpoint root."""
+    return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

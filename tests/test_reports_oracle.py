@@ -1,4 +1,4 @@
-"""The monthly KPI reports agree with their SQL statements on the sample tables."""
+"""Every report that has a SQL statement returns exactly what that statement returns."""
 
 from __future__ import annotations
 
@@ -8,25 +8,15 @@ from carepulse.plans import reports
 from carepulse.sql_definitions import sql_definitions
 from tests.conftest import assert_same_rows, duck
 
-KPIS = [
-    "monthly_active_users",
-    "participation_rate",
-    "department_engagement",
-    "cohort_retention",
-    "noshow_telehealth",
-    "campaign_effectiveness",
-    "nps_csat_trends",
-    "executive_summary",
-]
+NAMES = sorted(n for n in sql_definitions() if hasattr(reports, n))
 
 
-@pytest.mark.parametrize("name", KPIS)
+@pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_kpi_matches_sql(spark, request, name, dataset):
+def test_report_matches_sql(spark, request, name, dataset):
     root = request.getfixturevalue(dataset)
-    sql = sql_definitions()[name]
     con = duck(root)
-    rel = con.execute(sql)
+    rel = con.execute(sql_definitions()[name])
     columns = [d[0] for d in rel.description]
     expected = rel.fetchall()
     df = getattr(reports, name)(spark, root)
