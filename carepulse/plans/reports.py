@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import features, kpis
+from pyspark.sql import functions as F
+
+from carepulse.operators import features, kpis, models
 from carepulse.sources.tables import Warehouse
 
 
@@ -102,3 +104,104 @@ def engagement_tier(spark: SparkSession, root: str) -> DataFrame:
 
 def tier_distribution(spark: SparkSession, root: str) -> DataFrame:
     return features.tier_distribution(_tiers(spark, root))
+
+
+def _eligible(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_label(_features(spark, root))
+
+
+def stand_in_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible patients with ``label`` = disengaged and ``score`` = (100 - engagement score) / 100.
+
+    A risk score that needs no model: used to evaluate and rank without fitting.
+    """
+    scored = features.engagement_score(_features(spark, root))
+    eligible = models.churn_label(scored)
+    return eligible.where(F.col("engagement_score").isNotNull()).select(
+        "patient_id",
+        F.col("disengaged").alias("label"),
+        F.col("disengaged"),
+        ((F.lit(100.0) - F.col("engagement_score")) / F.lit(100.0)).alias("score"),
+    )
+
+
+def churn_label(spark: SparkSession, root: str) -> DataFrame:
+    return _eligible(spark, root).select(
+        "patient_id", "tenure_days", "days_since_last_active", "disengaged", "positive_share"
+    )
+
+
+def design_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return models.design_matrix(_eligible(spark, root))
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    return models.stratified_split(_eligible(spark, root))
+
+
+def standardize(spark: SparkSession, root: str) -> DataFrame:
+    eligible = _eligible(spark, root)
+    wide, names = models.design_wide(eligible)
+    numeric = models.to_long(wide, names).where(F.col("feature").isin(models.NUMERIC_FEATURES))
+    long_values = numeric
+    return models.standardize(long_values, models.stratified_split(eligible))
+
+
+def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    return models.class_weights(models.stratified_split(_eligible(spark, root)))
+
+
+def _model_inputs(spark: SparkSession, root: str):
+    eligible = _eligible(spark, root)
+    wide, names = models.design_wide(eligible)
+    split = models.stratified_split(eligible)
+    return wide, names, split, models.class_weights(split)
+
+
+def churn_logistic(spark: SparkSession, root: str) -> DataFrame:
+    wide, names, split, weights = _model_inputs(spark, root)
+    return models.fit_logistic(wide, names, split, weights)[1]
+
+
+def churn_forest(spark: SparkSession, root: str) -> DataFrame:
+    wide, names, split, weights = _model_inputs(spark, root)
+    return models.fit_forest(wide, names, split, weights)[1]
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    wide, names, split, weights = _model_inputs(spark, root)
+    model, _ = models.fit_forest(wide, names, split, weights)
+    return spark.createDataFrame(
+        models.feature_importance(model, names), "rank int, feature string, importance double"
+    )
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    return models.roc_auc(stand_in_scores(spark, root))
+
+
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    return models.roc_curve(stand_in_scores(spark, root))
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    return models.classification_report(stand_in_scores(spark, root))
+
+
+def reengagement_list(spark: SparkSession, root: str) -> DataFrame:
+    return models.reengagement_list(stand_in_scores(spark, root))
+
+
+def _scored_population(spark: SparkSession, root: str) -> DataFrame:
+    return features.engagement_tier(features.engagement_score(_features(spark, root))).where(
+        F.col("engagement_score").isNotNull()
+    )
+
+
+def welch_ttest(spark: SparkSession, root: str) -> DataFrame:
+    return models.welch_ttest(_scored_population(spark, root), "engagement_score", F.col("telehealth_visits") >= 1)
+
+
+def boxplot_stats(spark: SparkSession, root: str) -> DataFrame:
+    group = F.when(F.col("telehealth_visits") >= 1, F.lit("adopters")).otherwise(F.lit("others"))
+    return models.boxplot_stats(_scored_population(spark, root), "engagement_score", group)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every carepulse job relies on: UTC date arithmetic, adaptive
 # execution (runtime coalescing, skew-join splitting and size-checked
@@ -64,3 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
+
+    Used before iterative or multiply-read steps (model fitting, published
+    tables), so a lost executor re-reads the checkpoint instead of recomputing
+    the whole plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
