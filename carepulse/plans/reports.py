@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from carepulse.operators import features, kpis, models
+from carepulse.operators import dashboard, features, kpis, measures, models, slicing
 from carepulse.sources.tables import Warehouse
 
 
@@ -205,3 +205,146 @@ def welch_ttest(spark: SparkSession, root: str) -> DataFrame:
 def boxplot_stats(spark: SparkSession, root: str) -> DataFrame:
     group = F.when(F.col("telehealth_visits") >= 1, F.lit("adopters")).otherwise(F.lit("others"))
     return models.boxplot_stats(_scored_population(spark, root), "engagement_score", group)
+
+
+def _summary_and_participation(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return executive_summary(spark, root), participation_rate(spark, root)
+
+
+def kpi_tiles(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.kpi_tiles(*_summary_and_participation(spark, root))
+
+
+def kpi_direction(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.kpi_direction(kpi_tiles(spark, root))
+
+
+def kpi_sparklines(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.kpi_sparklines(*_summary_and_participation(spark, root))
+
+
+def trend_series(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.trend_series(executive_summary(spark, root), nps_csat_trends(spark, root))
+
+
+def latest_department_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.latest_department_ranking(department_engagement(spark, root))
+
+
+def retention_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.retention_matrix(cohort_retention(spark, root))
+
+
+def campaign_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.campaign_leaderboard(campaign_effectiveness(spark, root))
+
+
+def dashboard_payload(spark: SparkSession, root: str) -> DataFrame:
+    summary, participation = _summary_and_participation(spark, root)
+    return dashboard.dashboard_payload(
+        dashboard.kpi_tiles(summary, participation),
+        dashboard.kpi_sparklines(summary, participation),
+        dashboard.trend_series(summary, nps_csat_trends(spark, root)),
+        dashboard.latest_department_ranking(department_engagement(spark, root)),
+        dashboard.retention_matrix(cohort_retention(spark, root), last=10, offsets=10),
+        dashboard.campaign_leaderboard(campaign_effectiveness(spark, root)),
+        tier_distribution(spark, root),
+    )
+
+
+def engagement_measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures.engagement_measures(Warehouse(spark, root).portal_events)
+
+
+def enrollment_measures(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return measures.enrollment_measures(w.patients, w.portal_events)
+
+
+def mau_growth_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return measures.mau_growth_calendar(Warehouse(spark, root).portal_events)
+
+
+def rolling_mau(spark: SparkSession, root: str) -> DataFrame:
+    return measures.rolling_mau(Warehouse(spark, root).portal_events)
+
+
+def score_measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures.score_measures(_tiers(spark, root))
+
+
+def operations_measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures.operations_measures(Warehouse(spark, root).encounters)
+
+
+def satisfaction_measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures.satisfaction_measures(Warehouse(spark, root).surveys)
+
+
+def campaign_measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures.campaign_measures(Warehouse(spark, root).campaign_responses)
+
+
+def mau_growth_rows(spark: SparkSession, root: str) -> DataFrame:
+    return measures.mau_growth_rows(monthly_active_users(spark, root))
+
+
+def nps_category(spark: SparkSession, root: str) -> DataFrame:
+    return measures.nps_category(nps_csat_trends(spark, root))
+
+
+def fixed_panel_participation(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return measures.fixed_panel_participation(w.portal_events, w.patients)
+
+
+def noshow_reaggregated(spark: SparkSession, root: str) -> DataFrame:
+    return measures.noshow_reaggregated(noshow_telehealth(spark, root))
+
+
+def telehealth_band(spark: SparkSession, root: str) -> DataFrame:
+    return measures.telehealth_band(noshow_telehealth(spark, root))
+
+
+def lift_direction(spark: SparkSession, root: str) -> DataFrame:
+    return measures.lift_direction(campaign_effectiveness(spark, root))
+
+
+def sliced_measures(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return slicing.sliced_measures(w.portal_events, w.encounters, w.patients)
+
+
+def provider_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return slicing.provider_drilldown(w.encounters, w.providers)
+
+
+def date_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    return slicing.date_hierarchy(Warehouse(spark, root).portal_events)
+
+
+def time_intelligence(spark: SparkSession, root: str) -> DataFrame:
+    return slicing.time_intelligence(Warehouse(spark, root).portal_events)
+
+
+def department_scope(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return slicing.department_scope(w.encounters, w.department_grants)
+
+
+def department_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return slicing.department_heatmap(department_engagement(spark, root), Warehouse(spark, root).departments)
+
+
+def lift_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    return slicing.lift_waterfall(campaign_effectiveness(spark, root))
+
+
+def campaign_audience(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return slicing.campaign_audience(w.campaigns, w.patients)
+
+
+def audience_sample(spark: SparkSession, root: str) -> DataFrame:
+    return slicing.audience_sample(campaign_audience(spark, root))
