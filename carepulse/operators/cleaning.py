@@ -51,3 +51,51 @@ def distinct_encounters(encounters: DataFrame, columns: Sequence[str] | None = N
     cols = list(columns) if columns is not None else list(encounters.columns)
     keep = list(dict.fromkeys(["encounter_id", *cols]))
     return encounters.select(*keep).distinct()
+
+
+# Quarantine reasons in the order they are tested; a row gets the first that applies.
+QUARANTINE_REASONS = ["repeat", "no_patient", "unknown_patient", "no_date", "outside_calendar"]
+
+
+def unknown_patient_ids(events: DataFrame, patients: DataFrame) -> DataFrame:
+    """Distinct non-NULL event patient ids that no patients row carries."""
+    ids = events.where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
+    return ids.join(patients.select("patient_id"), "patient_id", "left_anti")
+
+
+def flag_events(events: DataFrame, patients: DataFrame, cal, broadcast_limit: int = 1_000_000) -> DataFrame:
+    """Every portal event row with ``reason``: NULL when accepted, else the first failing check.
+
+    'repeat' marks each row of an event_id other than its surviving row (the
+    one :func:`latest_events` keeps). Unknown patients are found on distinct
+    ids first; that exception list is broadcast once its size is checked, so
+    the event rows (with their heavily skewed patient ids) never shuffle on
+    patient_id. Beyond ``broadcast_limit`` ids it is a shuffled join that
+    adaptive execution splits when skewed.
+    """
+    order = [F.col("recorded_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in EVENT_TIE_BREAK]]
+    ranked = events.withColumn("_copy", F.row_number().over(Window.partitionBy("event_id").orderBy(*order)))
+    unknown = unknown_patient_ids(events, patients).withColumn("_unknown", F.lit(True))
+    if unknown.count() <= broadcast_limit:
+        unknown = F.broadcast(unknown)
+    tagged = ranked.join(unknown, "patient_id", "left")
+    reason = (
+        F.when(F.col("_copy") > 1, F.lit("repeat"))
+        .when(F.col("patient_id").isNull(), F.lit("no_patient"))
+        .when(F.col("_unknown"), F.lit("unknown_patient"))
+        .when(F.col("event_date").isNull(), F.lit("no_date"))
+        .when(~cal.contains(F.col("event_date")), F.lit("outside_calendar"))
+    )
+    return tagged.withColumn("reason", reason).drop("_copy", "_unknown").select(*events.columns, "reason")
+
+
+def quarantined(flagged: DataFrame) -> DataFrame:
+    """The rows of :func:`flag_events` that carry a reason, in the published shape."""
+    return flagged.where(F.col("reason").isNotNull()).select(
+        "event_id", "patient_id", "event_date", "recorded_at", "reason"
+    )
+
+
+def accepted(flagged: DataFrame) -> DataFrame:
+    """The rows of :func:`flag_events` without a reason, unchanged."""
+    return flagged.where(F.col("reason").isNull()).drop("reason")

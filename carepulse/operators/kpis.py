@@ -399,20 +399,9 @@ def nps_csat_trends(surveys: DataFrame, cal: Calendar = REPORTING_CALENDAR) -> D
     )
 
 
-def executive_summary(
-    events: DataFrame,
-    encounters: DataFrame,
-    surveys: DataFrame,
-    responses: DataFrame,
-    cal: Calendar = REPORTING_CALENDAR,
-) -> DataFrame:
-    """Gap-free monthly table of headline portal, visit, satisfaction and campaign figures.
-
-    Each fact is aggregated to month grain on its own and left-joined onto the
-    calendar's months; empty months give 0 counts and NULL averages and rates.
-    """
-    spark = events.sparkSession
-    ev = (
+def monthly_event_figures(events: DataFrame, cal: Calendar = REPORTING_CALENDAR) -> DataFrame:
+    """Per month: active users, events and the duration sum and count of calendar events."""
+    return (
         calendar_events(events, cal, ["patient_id", "session_duration_sec"])
         .groupBy("month")
         .agg(
@@ -422,28 +411,46 @@ def executive_summary(
             F.count("session_duration_sec").alias("duration_n"),
         )
     )
-    enc = (
+
+
+def monthly_visit_figures(encounters: DataFrame, cal: Calendar = REPORTING_CALENDAR) -> DataFrame:
+    """Per month: visit-mix counts of calendar encounters (each encounter once)."""
+    return (
         distinct_encounters(encounters, ["encounter_date", "encounter_type", "status"])
         .where(cal.contains(F.col("encounter_date")))
         .groupBy(month_of(F.col("encounter_date")).alias("month"))
         .agg(*encounter_counts(encounters))
     )
-    sv = (
+
+
+def monthly_survey_figures(surveys: DataFrame, cal: Calendar = REPORTING_CALENDAR) -> DataFrame:
+    """Per month: survey counts, promoters, detractors and CSAT tenths."""
+    return (
         surveys.where(cal.contains(F.col("survey_date")))
         .groupBy(month_of(F.col("survey_date")).alias("month"))
         .agg(*survey_counts())
     )
-    cr = (
+
+
+def monthly_campaign_figures(responses: DataFrame, cal: Calendar = REPORTING_CALENDAR) -> DataFrame:
+    """Per month: campaign touches and engaged touches by response date."""
+    return (
         responses.where(cal.contains(F.col("response_date")))
         .groupBy(month_of(F.col("response_date")).alias("month"))
         .agg(F.count("*").alias("campaign_touches"), F.count_if(F.col("engaged_flag")).alias("campaign_engaged"))
     )
 
+
+def assemble_summary(
+    months: DataFrame, ev: DataFrame, enc: DataFrame, sv: DataFrame, cr: DataFrame
+) -> DataFrame:
+    """The executive summary from the four month-grain figure tables, gap-free over ``months``."""
+
     def zero(c: str) -> F.Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
 
     return (
-        cal.months(spark)
+        months.select("month")
         .join(ev, "month", "left")
         .join(enc, "month", "left")
         .join(sv, "month", "left")
@@ -465,3 +472,24 @@ def executive_summary(
         )
         .orderBy("year_month")
     )
+
+
+def executive_summary(
+    events: DataFrame,
+    encounters: DataFrame,
+    surveys: DataFrame,
+    responses: DataFrame,
+    cal: Calendar = REPORTING_CALENDAR,
+) -> DataFrame:
+    """Gap-free monthly table of headline portal, visit, satisfaction and campaign figures.
+
+    Each fact is aggregated to month grain on its own and left-joined onto the
+    calendar's months; empty months give 0 counts and NULL averages and rates.
+    """
+    return assemble_summary(
+        cal.months(events.sparkSession),
+        monthly_event_figures(events, cal),
+        monthly_visit_figures(encounters, cal),
+        monthly_survey_figures(surveys, cal),
+        monthly_campaign_figures(responses, cal),
+    )

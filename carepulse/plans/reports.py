@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from carepulse.operators import dashboard, features, kpis, measures, models, slicing
+from carepulse.operators import approximate, dashboard, features, kpis, measures, models, slicing
 from carepulse.sources.tables import Warehouse
 
 
@@ -348,3 +348,19 @@ def campaign_audience(spark: SparkSession, root: str) -> DataFrame:
 
 def audience_sample(spark: SparkSession, root: str) -> DataFrame:
     return slicing.audience_sample(campaign_audience(spark, root))
+
+
+def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_monthly_active_users(Warehouse(spark, root).portal_events)
+
+
+def approx_session_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return approximate.session_quantiles(w.portal_events, w.patients, w.departments)
+
+
+def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting calendar's date dimension (the facts' dates join to it)."""
+    from carepulse.functions.calendar import REPORTING_CALENDAR, date_spine as spine
+
+    return spine(spark, REPORTING_CALENDAR.start, REPORTING_CALENDAR.end)
