@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every carepulse job relies on: UTC date arithmetic, adaptive
 # execution (runtime coalescing, skew-join splitting and size-checked
-# broadcast conversion) and Arrow for the few pandas-based steps.
+# broadcast conversion) and Arrow for the few pandas-based steps. The
+# per-key top-1 that keeps an event's latest row would otherwise get a
+# partial limit before its shuffle, which sorts every input split only to
+# drop the rare re-sent rows; it is switched off.
 DEFAULT_CONF = {
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
