@@ -327,6 +327,15 @@ def classification_report(scored: DataFrame, label: str = "label", score: str =
     )
 
 
+def student_t_two_sided_p(t: Column, dof: Column) -> Column:
+    """Two-sided p-value of Student's t: ``I_x(dof/2, 1/2)`` with ``x = dof / (dof + t^2)``."""
+    x = dof / (dof + t * t)
+    return F.reflect(
+        F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"),
+        x.cast("double"), (dof / 2.0).cast("double"), F.lit(0.5),
+    ).cast("double")
+
+
 def welch_ttest(df: DataFrame, value: str, in_group: Column, alpha: float = 0.05) -> DataFrame:
     """Welch two-sample t-test of ``value`` between rows where ``in_group`` holds ('adopters') and the rest.
 
@@ -349,11 +358,7 @@ def welch_ttest(df: DataFrame, value: str, in_group: Column, alpha: float = 0.05
     t = F.when(ok, (F.col("mean_adopters") - F.col("mean_others")) / F.sqrt(sa + so))
     dof = F.when(ok, (sa + so) * (sa + so) / (sa * sa / (na - 1) + so * so / (no - 1)))
     staged = stats.select("*", t.alias("t_stat"), dof.alias("df"))
-    x = F.col("df") / (F.col("df") + F.col("t_stat") * F.col("t_stat"))
-    p = F.reflect(
-        F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"),
-        x.cast("double"), (F.col("df") / 2.0).cast("double"), F.lit(0.5),
-    ).cast("double")
+    p = student_t_two_sided_p(F.col("t_stat"), F.col("df"))
     higher = (
         F.when(F.col("mean_adopters") > F.col("mean_others"), F.lit("adopters"))
         .when(F.col("mean_adopters") < F.col("mean_others"), F.lit("others"))

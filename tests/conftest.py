@@ -96,3 +96,26 @@ def assert_same_rows(spark_df, duck_rows, columns=None):
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+def frame(spark, name: str, rows: list[dict]):
+    """A DataFrame with the declared schema of table ``name``; missing columns are NULL."""
+    import datetime as dt
+
+    from carepulse.sources.schemas import ALL_SCHEMAS
+
+    schema = ALL_SCHEMAS[name]
+    out = []
+    for r in rows:
+        vals = []
+        for f in schema.fields:
+            v = r.get(f.name)
+            if isinstance(v, str) and f.dataType.typeName() == "date":
+                v = dt.date.fromisoformat(v)
+            if isinstance(v, str) and f.dataType.typeName() == "timestamp":
+                v = dt.datetime.fromisoformat(v)
+            if isinstance(v, (int, float)) and f.dataType.typeName() == "decimal":
+                v = Decimal(str(v))
+            vals.append(v)
+        out.append(tuple(vals))
+    return spark.createDataFrame(out, schema)
