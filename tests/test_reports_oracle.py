@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from carepulse.plans import reports
+from carepulse.plans import jobs, reports
 from carepulse.sql_definitions import sql_definitions
 from tests.conftest import assert_same_rows, duck
 
-NAMES = sorted(n for n in sql_definitions() if hasattr(reports, n))
+# Reports that run as jobs (they write published tables and return one of them).
+JOB_REPORTS = {"integrity_audit": jobs.integrity_audit, "event_quarantine": jobs.event_quarantine_job}
+
+
+def runner(name):
+    return getattr(reports, name, None) or JOB_REPORTS[name]
+
+
+NAMES = sorted(n for n in sql_definitions() if hasattr(reports, n) or n in JOB_REPORTS)
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -19,5 +27,5 @@ def test_report_matches_sql(spark, request, name, dataset):
     rel = con.execute(sql_definitions()[name])
     columns = [d[0] for d in rel.description]
     expected = rel.fetchall()
-    df = getattr(reports, name)(spark, root)
+    df = runner(name)(spark, root)
     assert_same_rows(df, expected, columns)
