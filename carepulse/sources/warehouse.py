@@ -59,6 +59,8 @@ def csv_ingest(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return conform_types(raw, schema)
@@ -71,6 +73,8 @@ def csv_export(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -251,7 +255,9 @@ def publish_extracts(
         ordered = result.select(*columns).orderBy(*_order(EXTRACT_ORDER.get(extract, [columns[0]])))
         (
             ordered.coalesce(1).write.mode("overwrite")
-            .option("header", True).option("emptyValue", '""').csv(f"{out_root}/{extract}")
+            .option("header", True).option("emptyValue", '""')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(f"{out_root}/{extract}")
         )
         written.append((extract, result.count()))
     return spark.createDataFrame(written, "extract_name string, row_count bigint")
