@@ -175,8 +175,6 @@ def dashboard_payload(
         _as_list(leaderboard, "campaign_leaderboard", ["position"]),
         _as_list(tiers, "tier_distribution", ["tier_order"]),
     ]
-    out = parts[0].withColumn("_k", F.lit(1))
-    for p in parts[1:]:
-        out = out.join(F.broadcast(p.withColumn("_k", F.lit(1))), "_k")
-    cols = [c for c in out.columns if c != "_k"]
-    return out.select(F.to_json(F.struct(*[F.col(c) for c in cols])).alias("payload"))
+    spark = tiles.sparkSession
+    fields = [p.select(p.columns[0]).scalar().alias(p.columns[0]) for p in parts]
+    return spark.range(1).select(F.to_json(F.struct(*fields)).alias("payload"))

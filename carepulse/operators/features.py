@@ -36,11 +36,11 @@ def _as_date(value: str | dt.date) -> dt.date:
 def attach_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row of ``df``.
 
-    ``stats`` is a global aggregate, so it has exactly one row; it is joined on
-    a constant key with a broadcast hint.
+    Each column becomes a scalar subquery; Spark merges subqueries over the
+    same aggregate into one, runs it once and inlines the values, so no join
+    (and no broadcast) is planned at all.
     """
-    key = "_stats_key"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(stats.withColumn(key, F.lit(1))), key).drop(key)
+    return df.select("*", *[stats.select(c).scalar().alias(c) for c in stats.columns])
 
 
 def enrolled(patients: DataFrame) -> DataFrame:
