@@ -203,12 +203,17 @@ def patient_features(
         "patient_id", "age", "gender", "region", "insurance_type", "chronic_condition_flag",
         "patient_since", "portal_signup_date", "preferred_device",
     )
+    means = survey_means(surveys)
     joined = (
         base.join(event_profile(events, as_of), "patient_id", "left")
         .join(encounter_profile(encounters), "patient_id", "left")
-        .join(survey_means(surveys), "patient_id", "left")
+        .join(means, "patient_id", "left")
+    )
+    # The median comes from the enrolled patients' survey means alone, so its
+    # subquery never re-reads the event facts.
+    median = enrolled(patients).select("patient_id").join(means, "patient_id").agg(
+        F.median("avg_csat").alias("_median")
     )
-    median = joined.agg(F.median("avg_csat").alias("_median"))
     joined = attach_stats(joined, median)
 
     def zero(c: str, t: str = "long") -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators import approximate, dashboard, features, kpis, measures, models, slicing
+from carepulse.session import cut_lineage
 from carepulse.sources.tables import Warehouse
 
 
@@ -55,8 +56,14 @@ def executive_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table, materialised once in the shared checkpoint folder.
+
+    Scores, labels and model inputs read it several times (population
+    statistics, quantile cuts, fitting), so it is written once rather than
+    recomputed from the facts by each reader.
+    """
     w = Warehouse(spark, root)
-    return features.patient_features(w.patients, w.portal_events, w.encounters, w.surveys)
+    return cut_lineage(features.patient_features(w.patients, w.portal_events, w.encounters, w.surveys))
 
 
 def _tiers(spark: SparkSession, root: str) -> DataFrame:
