@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepulse.session import cut_lineage
+
 
 # Order that picks an event's surviving row: latest arrival first, then the
 # row's values, so exact ties on recorded_at resolve the same way in every report.
@@ -30,7 +32,9 @@ def latest_events(events: DataFrame, columns: Sequence[str] | None = None) -> Da
     """
     cols = list(columns) if columns is not None else list(events.columns)
     keep = list(dict.fromkeys(["event_id", *cols, "recorded_at"]))
-    carried = list(dict.fromkeys([*keep, *EVENT_TIE_BREAK]))
+    # The shuffled columns are the same for every caller, so several reports
+    # in one plan share one exchange.
+    carried = list(dict.fromkeys(["event_id", "recorded_at", *EVENT_TIE_BREAK, *keep]))
     order = [F.col("recorded_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in EVENT_TIE_BREAK]]
     w = Window.partitionBy("event_id").orderBy(*order)
     return (
@@ -75,7 +79,7 @@ def flag_events(events: DataFrame, patients: DataFrame, cal, broadcast_limit: in
     """
     order = [F.col("recorded_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in EVENT_TIE_BREAK]]
     ranked = events.withColumn("_copy", F.row_number().over(Window.partitionBy("event_id").orderBy(*order)))
-    unknown = unknown_patient_ids(events, patients).withColumn("_unknown", F.lit(True))
+    unknown = cut_lineage(unknown_patient_ids(events, patients).withColumn("_unknown", F.lit(True)))
     if unknown.count() <= broadcast_limit:
         unknown = F.broadcast(unknown)
     tagged = ranked.join(unknown, "patient_id", "left")
