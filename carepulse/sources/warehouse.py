@@ -28,15 +28,15 @@ FALSE_TEXT = ["False", "false", "0"]
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def conform_types(raw: DataFrame, schema: T.StructType) -> DataFrame:
+def conform_types(raw: DataFrame, schema: T.StructType, trim_text: bool = False) -> DataFrame:
     """Cast text columns to the declared types; anything unparsable becomes NULL.
 
-    Text stays exactly as written (no trimming). Flags accept True/true/1 and
-    False/false/0.
+    Text stays exactly as written unless ``trim_text`` is set. Flags accept
+    True/true/1 and False/false/0.
     """
     cols = []
     for field in schema.fields:
-        c = F.col(field.name)
+        c = F.trim(F.col(field.name)) if trim_text else F.col(field.name)
         t = field.dataType
         if isinstance(t, T.StringType):
             out = c
@@ -50,7 +50,7 @@ def conform_types(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return raw.select(*cols)
 
 
-def csv_ingest(spark: SparkSession, path: str, table: str) -> DataFrame:
+def csv_ingest(spark: SparkSession, path: str, table: str, trim_text: bool = False) -> DataFrame:
     """Read one source table's headed CSV export with its declared schema."""
     schema = SOURCE_SCHEMAS[table]
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
@@ -63,7 +63,7 @@ def csv_ingest(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return conform_types(raw, schema)
+    return conform_types(raw, schema, trim_text)
 
 
 def csv_export(df: DataFrame, path: str) -> None:
@@ -79,6 +79,15 @@ def csv_export(df: DataFrame, path: str) -> None:
     )
 
 
+# Date column of each fact table.
+FACT_DATES = {
+    "portal_events": "event_date",
+    "encounters": "encounter_date",
+    "surveys": "survey_date",
+    "campaign_responses": "response_date",
+}
+
+
 def warehouse_load(
     spark: SparkSession,
     csv_root: str,
@@ -96,6 +105,10 @@ def warehouse_load(
     counts = []
     for name, df in tables.items():
         target = f"{warehouse_root}/{name}.parquet"
+        if name in FACT_DATES:
+            # Date-ordered files give tight row-group statistics, so the
+            # reports' calendar predicates skip row groups in the scan.
+            df = df.sortWithinPartitions(FACT_DATES[name])
         df.write.mode("overwrite").parquet(target)
         counts.append((name, spark.read.parquet(target).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -177,7 +177,10 @@ class MonthlyActivesRefresh:
         self.cal = cal
 
     def on_time(self, events: DataFrame) -> DataFrame:
-        deadline = F.date_add(F.col("event_date"), self.late_days + 1).cast("timestamp")
+        last_day = F.date_add(F.col("event_date"), self.late_days + 1)
+        deadline = F.make_timestamp(
+            F.year(last_day), F.month(last_day), F.dayofmonth(last_day), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+        )
         return events.where(self.cal.contains(F.col("event_date")) & (F.col("recorded_at") <= deadline))
 
     def source(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
