@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from carepulse.operators import approximate, dashboard, features, kpis, measures, models, slicing
+from carepulse.operators import approximate, cleaning, dashboard, features, kpis, measures, models, semantic, slicing
+from carepulse.functions import calendar
+from carepulse.functions.calendar import REPORTING_CALENDAR
 from carepulse.session import cut_lineage
 from carepulse.sources.tables import Warehouse
 
@@ -368,6 +370,22 @@ def approx_session_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def date_spine(spark: SparkSession, root: str) -> DataFrame:
     """The reporting calendar's date dimension (the facts' dates join to it)."""
-    from carepulse.functions.calendar import REPORTING_CALENDAR, date_spine as spine
+    return calendar.date_spine(spark, REPORTING_CALENDAR.start, REPORTING_CALENDAR.end)
 
-    return spine(spark, REPORTING_CALENDAR.start, REPORTING_CALENDAR.end)
+
+def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Portal event rows per quarantine reason, with 'accepted' for the clean rows."""
+    w = Warehouse(spark, root)
+    flagged = cleaning.flag_events(w.portal_events, w.patients, REPORTING_CALENDAR)
+    return flagged.groupBy(F.coalesce(F.col("reason"), F.lit("accepted")).alias("reason")).agg(
+        F.count("*").alias("rows")
+    )
+
+
+def department_quarter_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Portal events, active patients and mean session length by primary department name and quarter."""
+    w = Warehouse(spark, root)
+    return semantic.evaluate_measures(
+        "portal_events", w.portal_events, ["portal_events", "active_patients", "avg_session_sec"],
+        by=["department_name", "quarter"], patients=w.patients, departments=w.departments,
+    )
