@@ -24,8 +24,10 @@ def latest_events(events: DataFrame, columns: Sequence[str] | None = None) -> Da
     """One row per ``event_id``: the row with the latest ``recorded_at``.
 
     The plan is a hash exchange on ``event_id`` with a per-key top-1: Spark
-    inserts a partial group limit before the exchange, so copies that meet in
-    one input split are dropped before they are shuffled. Ties on
+    inserts a partial group limit before the exchange, so every input split
+    keeps at most one row per event before the shuffle. However many copies
+    of one event are re-sent, the task that owns it receives at most one row
+    per input split. Ties on
     ``recorded_at`` are broken by the row's values (``EVENT_TIE_BREAK``), so
     every report and every rerun keeps the same row. ``columns`` selects what
     is returned.
@@ -67,30 +69,50 @@ def unknown_patient_ids(events: DataFrame, patients: DataFrame) -> DataFrame:
     return ids.join(patients.select("patient_id"), "patient_id", "left_anti")
 
 
-def flag_events(events: DataFrame, patients: DataFrame, cal, broadcast_limit: int = 1_000_000) -> DataFrame:
+def flag_events(events: DataFrame, patients: DataFrame, cal, broadcast_limit: int = 1_000_000,
+                copies_per_task: int = 100_000) -> DataFrame:
     """Every portal event row with ``reason``: NULL when accepted, else the first failing check.
 
     'repeat' marks each row of an event_id other than its surviving row (the
-    one :func:`latest_events` keeps). Unknown patients are found on distinct
-    ids first; that exception list is broadcast once its size is checked, so
-    the event rows (with their heavily skewed patient ids) never shuffle on
-    patient_id. Beyond ``broadcast_limit`` ids it is a shuffled join that
-    adaptive execution splits when skewed.
+    one :func:`latest_events` keeps); the survivor alone is checked for the
+    other reasons. Rows are first counted per distinct content (a hash
+    aggregate that collapses re-sent copies before any shuffle), the surviving
+    content of each event is chosen among distinct contents, and repeated
+    copies are regenerated from the counts in chunks of ``copies_per_task``
+    rows, so a burst of re-sent copies of one event never lands in one task.
+    Unknown patients are found on distinct ids; that exception list is
+    broadcast once its size is checked, so event rows (with their heavily
+    skewed patient ids) never shuffle on patient_id. Beyond ``broadcast_limit``
+    ids it is a shuffled join that adaptive execution splits when skewed.
     """
+    cols = list(events.columns)
+    contents = events.groupBy(*cols).agg(F.count("*").alias("_copies"))
     order = [F.col("recorded_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in EVENT_TIE_BREAK]]
-    ranked = events.withColumn("_copy", F.row_number().over(Window.partitionBy("event_id").orderBy(*order)))
+    ranked = contents.withColumn("_rank", F.row_number().over(Window.partitionBy("event_id").orderBy(*order)))
+    survivors = ranked.where(F.col("_rank") == 1).drop("_rank", "_copies")
     unknown = cut_lineage(unknown_patient_ids(events, patients).withColumn("_unknown", F.lit(True)))
     if unknown.count() <= broadcast_limit:
         unknown = F.broadcast(unknown)
-    tagged = ranked.join(unknown, "patient_id", "left")
-    reason = (
-        F.when(F.col("_copy") > 1, F.lit("repeat"))
-        .when(F.col("patient_id").isNull(), F.lit("no_patient"))
+    checked = survivors.join(unknown, "patient_id", "left").withColumn(
+        "reason",
+        F.when(F.col("patient_id").isNull(), F.lit("no_patient"))
         .when(F.col("_unknown"), F.lit("unknown_patient"))
         .when(F.col("event_date").isNull(), F.lit("no_date"))
-        .when(~cal.contains(F.col("event_date")), F.lit("outside_calendar"))
+        .when(~cal.contains(F.col("event_date")), F.lit("outside_calendar")),
+    ).select(*cols, "reason")
+    repeats = ranked.select(
+        *cols, (F.col("_copies") - F.when(F.col("_rank") == 1, 1).otherwise(0)).alias("_repeats")
+    ).where(F.col("_repeats") > 0)
+    chunk = F.lit(int(copies_per_task))
+    chunks = repeats.select(
+        *cols, "_repeats",
+        F.explode(F.sequence(F.lit(0), F.ceil(F.col("_repeats") / chunk).cast("int") - 1)).alias("_chunk"),
+    ).withColumn("_n", F.least(chunk, F.col("_repeats") - F.col("_chunk") * chunk).cast("int"))
+    spread = chunks.repartition(F.col("event_id"), F.col("_chunk")) if copies_per_task > 0 else chunks
+    copies = spread.select(*cols, F.explode(F.array_repeat(F.lit(True), F.col("_n"))).alias("_copy")).select(
+        *cols, F.lit("repeat").alias("reason")
     )
-    return tagged.withColumn("reason", reason).drop("_copy", "_unknown").select(*events.columns, "reason")
+    return checked.unionByName(copies)
 
 
 def quarantined(flagged: DataFrame) -> DataFrame:

@@ -137,3 +137,24 @@ def test_sketch_estimate_is_within_five_percent(spark, sf001):
 def test_session_quantiles_are_nearest_rank(spark, sf001):
     out = reports.approx_session_quantiles(spark, sf001).collect()
     assert out and all(r.p50_session_sec <= r.p90_session_sec for r in out)
+
+
+def test_a_burst_of_copies_is_split_across_tasks(spark):
+    from carepulse.functions.calendar import REPORTING_CALENDAR
+    from carepulse.operators import cleaning
+
+    one = {"event_id": "HOT", "patient_id": "A", "event_date": "2024-05-05", "recorded_at": "2024-05-05T10:00:00",
+           "event_type": "login", "session_duration_sec": 30}
+    newer = dict(one, recorded_at="2024-05-06T10:00:00", session_duration_sec=31)
+    rows = [one] * 2500 + [newer] * 2 + [dict(one, event_id="OK")]
+    events = frame(spark, "portal_events", rows).repartition(6)
+    patients = frame(spark, "patients", [{"patient_id": "A"}])
+    flagged = cleaning.flag_events(events, patients, REPORTING_CALENDAR, copies_per_task=100)
+    got = {(r.event_id, r.session_duration_sec, r.reason): r["count"] for r in
+           flagged.groupBy("event_id", "session_duration_sec", "reason").count().collect()}
+    assert got == {("HOT", 30, "repeat"): 2500, ("HOT", 31, "repeat"): 1, ("HOT", 31, None): 1, ("OK", 30, None): 1}
+
+
+def test_event_dedup_limits_each_split_before_the_shuffle(spark, sf001):
+    plan = reports.monthly_active_users(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
