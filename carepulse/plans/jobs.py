@@ -17,8 +17,8 @@ from carepulse.operators import cleaning, dashboard, features, models
 from carepulse.functions.calendar import REPORTING_CALENDAR, Calendar
 from carepulse.plans import reports
 from carepulse.session import cut_lineage, run_folder
-from carepulse.sources import warehouse
-from carepulse.sources.tables import Warehouse
+from carepulse.sources import tables, warehouse
+from carepulse.sources.tables import PreparedWarehouse, Warehouse
 
 SCORE_COLUMNS = [
     "patient_id", "age", "region", "insurance_type", "chronic_condition_flag", "tenure_days", "events_180d",
@@ -32,14 +32,14 @@ def _out(spark: SparkSession, out: str | None, job: str) -> str:
 
 
 def engagement_scoring(
-    spark: SparkSession, root: str, out: str | None = None, as_of: str | dt.date = features.DEFAULT_AS_OF
+    spark: SparkSession, root: str | Warehouse, out: str | None = None, as_of: str | dt.date = features.DEFAULT_AS_OF
 ) -> dict[str, str]:
     """Score and tier every enrolled patient; write the score table and the tier distribution.
 
     Returns the paths written.
     """
     out = _out(spark, out, "engagement_scoring")
-    w = Warehouse(spark, root)
+    w = tables.warehouse(spark, root)
     feats = cut_lineage(features.patient_features(w.patients, w.portal_events, w.encounters, w.surveys, as_of))
     tiers = features.engagement_tier(features.engagement_score(feats))
     scores_path = f"{out}/patient_engagement_scores"
@@ -112,15 +112,19 @@ def disengagement_model_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(disengagement_model(spark, root)["metrics"])
 
 
-def kpi_reports(spark: SparkSession, root: str) -> dict[str, object]:
+def kpi_reports(spark: SparkSession, root: str | Warehouse) -> dict[str, object]:
     """The eight KPI reports as zero-argument callables, for publishing."""
     return {name: (lambda n=name: getattr(reports, n)(spark, root)) for name in warehouse.EXTRACT_NAMES}
 
 
-def kpi_extract_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Publish the eight KPI extracts as headed CSV under ``out``; rows per extract."""
+def kpi_extract_publish(spark: SparkSession, root: str | Warehouse, out: str | None = None) -> DataFrame:
+    """Publish the eight KPI extracts as headed CSV under ``out``; rows per extract.
+
+    Events and encounters are de-duplicated once for all eight reports.
+    """
     out = _out(spark, out, "kpi_extracts")
-    return warehouse.publish_extracts(spark, kpi_reports(spark, root), f"{out}/extracts", f"{out}/staging")
+    prepared = root if isinstance(root, Warehouse) else PreparedWarehouse(spark, root, f"{out}/prepared")
+    return warehouse.publish_extracts(spark, kpi_reports(spark, prepared), f"{out}/extracts", f"{out}/staging")
 
 
 def extract_read_back(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -166,7 +170,8 @@ def dashboard_build(spark: SparkSession, root: str, out: str | None = None) -> D
     to ``out/dashboard.json``. Returns the one-row payload.
     """
     out = _out(spark, out, "dashboard")
-    kpi_extract_publish(spark, root, out)
+    prepared = PreparedWarehouse(spark, root, f"{out}/prepared")
+    kpi_extract_publish(spark, prepared, out)
     ex = f"{out}/extracts"
     summary = warehouse.read_extract(spark, ex, "08_executive_summary_view")
     participation = warehouse.read_extract(spark, ex, "02_patient_participation_rate")
@@ -174,7 +179,7 @@ def dashboard_build(spark: SparkSession, root: str, out: str | None = None) -> D
     dept = warehouse.read_extract(spark, ex, "03_engagement_by_department")
     cohorts = warehouse.read_extract(spark, ex, "04_cohort_retention")
     campaigns = warehouse.read_extract(spark, ex, "06_campaign_effectiveness")
-    scores = spark.read.parquet(engagement_scoring(spark, root, f"{out}/scoring")["scores"])
+    scores = spark.read.parquet(engagement_scoring(spark, prepared, f"{out}/scoring")["scores"])
     tier_table = scores.withColumn("tier_order", features.tier_of(F.col("engagement_score"))[1])
     payload = dashboard.dashboard_payload(
         dashboard.kpi_tiles(summary, participation),

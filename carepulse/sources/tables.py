@@ -65,3 +65,40 @@ class Warehouse:
     @cached_property
     def campaign_responses(self) -> DataFrame:
         return self.table("campaign_responses")
+
+
+def warehouse(spark: SparkSession, root: str | Warehouse) -> Warehouse:
+    """A :class:`Warehouse` for ``root``, which may already be one."""
+    return root if isinstance(root, Warehouse) else Warehouse(spark, root)
+
+
+class PreparedWarehouse(Warehouse):
+    """A warehouse whose portal events and encounters are de-duplicated once and stored.
+
+    Reports de-duplicate their inputs themselves (latest row per event,
+    encounter copies once); both steps are idempotent, so handing them these
+    tables gives identical results while a job that runs many reports pays
+    for each de-duplication shuffle only once. The tables are written under
+    ``folder``, which must be shared by the cluster.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, folder: str):
+        super().__init__(spark, root)
+        self.folder = folder.rstrip("/")
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{name}.parquet"
+        df.write.mode("overwrite").parquet(path)
+        return read_table(self.spark, self.folder, name)
+
+    @cached_property
+    def portal_events(self) -> DataFrame:
+        from carepulse.operators.cleaning import latest_events
+
+        return self._stored("portal_events", latest_events(self.table("portal_events")))
+
+    @cached_property
+    def encounters(self) -> DataFrame:
+        from carepulse.operators.cleaning import distinct_encounters
+
+        return self._stored("encounters", distinct_encounters(self.table("encounters")))
