@@ -147,3 +147,13 @@ def test_year_to_date_patients_match_a_direct_count(spark, sf001):
         y, m = int(ym[:4]), int(ym[5:])
         want = {r.patient_id for r in latest if r.event_date.year == y and r.event_date.month <= m}
         assert out[ym] == len(want)
+
+
+def test_a_replayed_batch_does_not_count_twice(spark):
+    base = tempfile.mkdtemp(prefix="carepulse-replay-")
+    refresh = MonthlyActivesRefresh(spark, f"{base}/store")
+    batch = refresh.on_time(_events(spark))
+    refresh.process_batch(batch, 0)
+    first = refresh.result().collect()
+    refresh.process_batch(batch, 0)
+    assert refresh.result().collect() == first
