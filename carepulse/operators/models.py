@@ -189,7 +189,7 @@ def fit_logistic(wide: DataFrame, names: list[str], split: DataFrame, weights: D
     ``regParam = 1 / (C * sum(w))``; balanced weights sum to the train count.
     Returns (model, scored test rows, rows dropped for NULL inputs).
     """
-    data = cut_lineage(_assemble(_weighted(standardized_wide(wide, names, split), split, weights), names))
+    data = _assemble(cut_lineage(_weighted(standardized_wide(wide, names, split), split, weights)), names)
     train = data.where(F.col("split") == "train").withColumn("disengaged", F.col("disengaged").cast("double"))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     weight_sum = train.agg(F.sum("weight")).first()[0] or 1.0
@@ -206,7 +206,7 @@ def fit_logistic(wide: DataFrame, names: list[str], split: DataFrame, weights: D
 def fit_forest(wide: DataFrame, names: list[str], split: DataFrame, weights: DataFrame, trees: int = 300,
                depth: int = 6, min_leaf: int = 10, seed: int = 42):
     """Class-weighted random forest on unscaled inputs. Returns (model, scored test rows)."""
-    data = cut_lineage(_assemble(_weighted(wide, split, weights), names))
+    data = _assemble(cut_lineage(_weighted(wide, split, weights)), names)
     train = data.where(F.col("split") == "train").withColumn("disengaged", F.col("disengaged").cast("double"))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     rf = RandomForestClassifier(
