@@ -73,7 +73,8 @@ def _features(spark: SparkSession, root: str | Warehouse) -> DataFrame:
 
 
 def _tiers(spark: SparkSession, root: str | Warehouse) -> DataFrame:
-    return features.engagement_tier(features.engagement_score(_features(spark, root)))
+    """Scores and tiers of every enrolled patient, materialised once for their several readers."""
+    return cut_lineage(features.engagement_tier(features.engagement_score(_features(spark, root))))
 
 
 def trailing_activity(spark: SparkSession, root: str | Warehouse) -> DataFrame:
@@ -128,14 +129,13 @@ def stand_in_scores(spark: SparkSession, root: str | Warehouse) -> DataFrame:
 
     A risk score that needs no model: used to evaluate and rank without fitting.
     """
-    scored = features.engagement_score(_features(spark, root))
-    eligible = models.churn_label(scored)
-    return eligible.where(F.col("engagement_score").isNotNull()).select(
+    eligible = models.churn_label(_tiers(spark, root))
+    return cut_lineage(eligible.where(F.col("engagement_score").isNotNull()).select(
         "patient_id",
         F.col("disengaged").alias("label"),
         F.col("disengaged"),
         ((F.lit(100.0) - F.col("engagement_score")) / F.lit(100.0)).alias("score"),
-    )
+    ))
 
 
 def churn_label(spark: SparkSession, root: str | Warehouse) -> DataFrame:
@@ -206,9 +206,7 @@ def reengagement_list(spark: SparkSession, root: str | Warehouse) -> DataFrame:
 
 
 def _scored_population(spark: SparkSession, root: str | Warehouse) -> DataFrame:
-    return features.engagement_tier(features.engagement_score(_features(spark, root))).where(
-        F.col("engagement_score").isNotNull()
-    )
+    return _tiers(spark, root).where(F.col("engagement_score").isNotNull())
 
 
 def welch_ttest(spark: SparkSession, root: str | Warehouse) -> DataFrame:
