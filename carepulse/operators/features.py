@@ -339,15 +339,12 @@ def tier_of(score: Column) -> tuple[Column, Column]:
     label = F.lit(None).cast("string")
     order = F.lit(None).cast("int")
     lower = TIER_FLOOR
-    conds = []
     for name, rank, upper in TIERS:
-        conds.append(((score > F.lit(lower)) & (score <= F.lit(upper)), name, rank))
+        inside = (score > F.lit(lower)) & (score <= F.lit(upper))
+        label = F.when(inside, F.lit(name)).otherwise(label)
+        order = F.when(inside, F.lit(rank)).otherwise(order)
         lower = upper
-    label_expr, order_expr = None, None
-    for cond, name, rank in conds:
-        label_expr = F.when(cond, F.lit(name)) if label_expr is None else label_expr.when(cond, F.lit(name))
-        order_expr = F.when(cond, F.lit(rank)) if order_expr is None else order_expr.when(cond, F.lit(rank))
-    return label_expr.otherwise(label), order_expr.otherwise(order)
+    return label, order
 
 
 def engagement_tier(scores: DataFrame) -> DataFrame:

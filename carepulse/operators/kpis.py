@@ -230,7 +230,7 @@ def cohort_retention(
     )
 
 
-def encounter_counts(enc: DataFrame) -> list:
+def encounter_counts() -> list:
     """Conditional counts of the visit mix, for one ``agg`` call."""
     return [
         F.count("*").alias("total_encounters"),
@@ -248,7 +248,7 @@ def noshow_telehealth(
     per_id = (
         enc.where(cal.contains(F.col("encounter_date")))
         .groupBy(month_of(F.col("encounter_date")).alias("month"), "department_id")
-        .agg(*encounter_counts(enc))
+        .agg(*encounter_counts())
     )
     grouped = per_id.join(departments.select("department_id", "department_name"), "department_id").groupBy(
         "month", "department_name"
@@ -419,7 +419,7 @@ def monthly_visit_figures(encounters: DataFrame, cal: Calendar = REPORTING_CALEN
         distinct_encounters(encounters, ["encounter_date", "encounter_type", "status"])
         .where(cal.contains(F.col("encounter_date")))
         .groupBy(month_of(F.col("encounter_date")).alias("month"))
-        .agg(*encounter_counts(encounters))
+        .agg(*encounter_counts())
     )
 
 
