@@ -140,3 +140,30 @@ def test_design_matrix_keeps_text_variants_as_levels(spark):
     assert "insurance_type_Commercial" not in feats and "region_South" not in feats
     c = {(r.patient_id, r.feature): r.value for r in long_form.collect()}
     assert c[("C", "insurance_type_Medicare")] == 0.0 and c[("B", "region_south ")] == 1.0
+
+
+def test_split_weights_and_scaling_on_the_odd_sample(spark, odd):
+    from carepulse.plans import reports
+
+    split = reports.stratified_split(spark, odd).collect()
+    labels = reports.churn_label(spark, odd).collect()
+    assert {r.patient_id for r in split} == {r.patient_id for r in labels}
+    for cls in (0, 1):
+        n = sum(1 for r in split if r.disengaged == cls)
+        assert sum(1 for r in split if r.disengaged == cls and r.split == "test") == int(n / 4 + 0.5)
+    weights = {r.disengaged: (r.rows, r.weight) for r in reports.class_weights(spark, odd).collect()}
+    train = [r for r in split if r.split == "train"]
+    for cls, (rows, weight) in weights.items():
+        assert rows == sum(1 for r in train if r.disengaged == cls)
+        assert abs(weight - len(train) / (2 * rows)) < 1e-12
+    z = reports.standardize(spark, odd)
+    train_ids = {r.patient_id for r in train}
+    by_feature = {}
+    for r in z.collect():
+        if r.patient_id in train_ids and r.z is not None:
+            by_feature.setdefault(r.feature, []).append(r.z)
+    assert set(by_feature) == set(models.NUMERIC_FEATURES)
+    for values in by_feature.values():
+        mean = sum(values) / len(values)
+        var = sum((v - mean) ** 2 for v in values) / len(values)
+        assert abs(mean) < 1e-9 and (abs(var - 1.0) < 1e-9 or var == 0.0)
