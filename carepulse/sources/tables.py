@@ -15,9 +15,14 @@ from carepulse.sources.schemas import ALL_SCHEMAS
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one warehouse table with its declared schema."""
+    """Read one warehouse table with its declared schema, columns in declared order.
+
+    A fact stored partitioned by its date column reads the same way; its
+    date predicates then prune whole partitions.
+    """
     schema = ALL_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return df.select(*schema.fieldNames())
 
 
 class Warehouse:

@@ -93,23 +93,29 @@ def warehouse_load(
     csv_root: str,
     warehouse_root: str,
     cal: Calendar = REPORTING_CALENDAR,
+    partition_facts: bool = False,
 ) -> DataFrame:
     """Load the eight CSV exports, build ``dim_date``, replace all nine warehouse tables.
 
     ``csv_root/<table>`` holds each export (a file or a folder of part files).
-    Returns (table_name, row_count) with the rows stored, counted from the
-    written tables.
+    With ``partition_facts`` the four facts are stored partitioned by their
+    date column, so the reports' calendar predicates prune partitions (the
+    layout for large warehouses; one folder per day). Returns (table_name,
+    row_count) with the rows stored, counted from the written tables.
     """
     tables: dict[str, DataFrame] = {name: csv_ingest(spark, f"{csv_root}/{name}", name) for name in SOURCE_SCHEMAS}
     tables["dim_date"] = date_spine(spark, cal.start, cal.end)
     counts = []
     for name, df in tables.items():
         target = f"{warehouse_root}/{name}.parquet"
-        if name in FACT_DATES:
+        writer = df.write.mode("overwrite")
+        if name in FACT_DATES and partition_facts:
+            writer = df.repartition(FACT_DATES[name]).write.mode("overwrite").partitionBy(FACT_DATES[name])
+        elif name in FACT_DATES:
             # Date-ordered files give tight row-group statistics, so the
             # reports' calendar predicates skip row groups in the scan.
-            df = df.sortWithinPartitions(FACT_DATES[name])
-        df.write.mode("overwrite").parquet(target)
+            writer = df.sortWithinPartitions(FACT_DATES[name]).write.mode("overwrite")
+        writer.parquet(target)
         counts.append((name, spark.read.parquet(target).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

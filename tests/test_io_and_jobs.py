@@ -158,3 +158,17 @@ def test_a_burst_of_copies_is_split_across_tasks(spark):
 def test_event_dedup_limits_each_split_before_the_shuffle(spark, sf001):
     plan = reports.monthly_active_users(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_date_partitioned_facts_prune_and_report_the_same(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="carepulse-part-")
+    for name in SOURCE_SCHEMAS:
+        warehouse.csv_export(read_table(spark, sf0001, name), f"{base}/csv/{name}")
+    warehouse.warehouse_load(spark, f"{base}/csv", f"{base}/wh", partition_facts=True)
+    events = read_table(spark, f"{base}/wh", "portal_events")
+    assert events.columns == read_table(spark, sf0001, "portal_events").columns
+    plan = reports.nps_csat_trends(spark, f"{base}/wh")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(survey_date" in plan
+    for name in ("executive_summary", "noshow_telehealth", "trailing_activity"):
+        got = getattr(reports, name)(spark, f"{base}/wh").collect()
+        assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, getattr(reports, name)(spark, sf0001).collect()), key=repr)
