@@ -144,6 +144,7 @@ def class_weights(split: DataFrame, label: str = "disengaged") -> DataFrame:
 
 
 def _weighted(wide: DataFrame, split: DataFrame, weights: DataFrame) -> DataFrame:
+    # One weight row per class: a bounded table.
     return wide.join(split.select("patient_id", "split"), "patient_id").join(
         F.broadcast(weights.select("disengaged", "weight")), "disengaged", "left"
     )
@@ -384,8 +385,8 @@ def boxplot_stats(df: DataFrame, value: str, group: Column) -> DataFrame:
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
-    # One row per group: bounded by the number of groups.
-    joined = staged.join(F.broadcast(q), "group_name")
+    # One row per group; adaptive execution broadcasts it once its size is known.
+    joined = staged.join(q, "group_name")
     whiskers = joined.groupBy("group_name", "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("_v") >= lo, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= hi, F.col("_v"))).alias("whisker_high"),
