@@ -167,26 +167,29 @@ def integrity_audit(tables: Callable[[str], DataFrame], cal: Calendar = REPORTIN
             F.coalesce(violations, F.lit(0)).cast("long").alias("violations"),
         )
 
+    calendar_columns = dict(CALENDAR_KEYS)
+    required = dict(REQUIRED_COLUMNS)
     for table, key in PRIMARY_KEYS.items():
-        stats = tables(table).agg(
-            (F.count("*") - F.count_distinct(key)).alias("dup"), F.count_if(F.col(key).isNull()).alias("nul")
-        )
+        # One pass per table for its key, required-column and calendar checks.
+        aggs = [(F.count("*") - F.count_distinct(key)).alias("dup"), F.count_if(F.col(key).isNull()).alias("nul")]
+        if table in required:
+            aggs.append(F.count_if(F.col(required[table]).isNull()).alias("req"))
+        if table in calendar_columns:
+            day = F.col(calendar_columns[table])
+            aggs.append(F.count_if(day.isNotNull() & ~cal.contains(day)).alias("cal"))
+        stats = tables(table).agg(*aggs)
         parts.append(row(stats, table, "primary_key", key, F.col("dup")))
         parts.append(row(stats, table, "not_null", key, F.col("nul")))
-    for table, column in REQUIRED_COLUMNS:
-        stats = tables(table).agg(F.count_if(F.col(column).isNull()).alias("nul"))
-        parts.append(row(stats, table, "not_null", column, F.col("nul")))
+        if table in required:
+            parts.append(row(stats, table, "not_null", required[table], F.col("req")))
+        if table in calendar_columns:
+            parts.append(row(stats, table, "foreign_key", calendar_columns[table], F.col("cal")))
     for child, column, parent, key in FOREIGN_KEYS:
         values = tables(child).where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
             F.count("*").alias("_n")
         )
         orphans = values.join(tables(parent).select(F.col(key).alias("_v")), "_v", "left_anti")
         parts.append(row(orphans.agg(F.sum("_n").alias("n")), child, "foreign_key", column, F.col("n")))
-    for table, column in CALENDAR_KEYS:
-        stats = tables(table).agg(
-            F.count_if(F.col(column).isNotNull() & ~cal.contains(F.col(column))).alias("n")
-        )
-        parts.append(row(stats, table, "foreign_key", column, F.col("n")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
