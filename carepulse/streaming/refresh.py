@@ -67,6 +67,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
+def _triggered(writer, processing_time: str | None):
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer.trigger(availableNow=True)
+
+
 def latest_by_month(figures: DataFrame) -> DataFrame:
     """The most recent batch's figures of each month (month-grain, one row per month)."""
     newest = Window.partitionBy("month").orderBy(F.col("batch_id").desc())
@@ -102,14 +108,10 @@ class SummaryRefresh:
             out = out.unionByName(s)
         return out
 
-    def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
-        """Run the refresh over everything available now, then stop."""
-        return (
-            stream.writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+    def start(self, stream: DataFrame, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+        """Start the refresh: over everything available now (default), or every ``processing_time``."""
+        writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
+        return _triggered(writer, processing_time).start()
 
     def _touched_months(self, fact: str, new: DataFrame, rows: DataFrame) -> DataFrame:
         if fact == "portal_events":
@@ -189,16 +191,16 @@ class MonthlyActivesRefresh:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(landing)
 
-    def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
-        return (
+    def start(self, stream: DataFrame, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+        """Start counting: over everything available now (default), or every ``processing_time``."""
+        writer = (
             self.on_time(stream)
             .select("event_id", "patient_id", "event_date", "recorded_at", "event_type",
                     "session_duration_sec", "device_type")
             .writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
         )
+        return _triggered(writer, processing_time).start()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
