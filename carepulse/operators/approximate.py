@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +60,11 @@ def session_quantiles(
     staged = dept.select("*", F.sum("n").over(running).alias("_cum"), F.sum("n").over(group).alias("_total"))
     picks = []
     for i, q in enumerate(quantiles):
-        target = F.ceil(F.col("_total") * F.lit(float(q)))
+        # ceil(q * n) in integers, so 0.9 * n never lands just above a whole number.
+        frac = Fraction(q).limit_denominator(10**6)
+        target = F.call_function(
+            "div", F.col("_total") * F.lit(frac.numerator) + F.lit(frac.denominator - 1), F.lit(frac.denominator)
+        )
         picks.append(F.min(F.when(F.col("_cum") >= target, F.col("session_duration_sec"))).cast("double").alias(f"_q{i}"))
     out = staged.groupBy("department_name", "month").agg(F.first("_total").alias("n"), *picks)
     return out.select(
