@@ -35,6 +35,8 @@ from carepulse.session import run_folder
 
 LENGTH = 50
 GRAM = 16
+# Ids up to this number are sent to every task (16 MB); more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -47,31 +49,38 @@ def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     return choose(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Position, hash and text of the anchors of a block.
+def anchors(
+    data: np.ndarray, offsets: np.ndarray, length: int = LENGTH
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and text of the anchors of a block, and where the text that each represents begins and ends.
 
     For each string of ``length`` bytes within a text, the 16-byte group of
     smallest hash in it is an anchor (all of them, where several are equal).
+    The strings that an anchor represents start at consecutive places.
     """
     width = length - GRAM + 1
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none, none.astype(np.uint64), none
+        return none.astype(np.uint64), none, none, none
     h, size, factor = data.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
     while size < GRAM:
         h = h[:-size] * np.uint64(factor) + h[size:]
         factor = factor * factor % 2**64
         size *= 2
     h = mixed(h)
-    order = (h >> np.uint64(32)).astype(np.uint32)
+    order = np.maximum((h >> np.uint64(32)).astype(np.uint32), np.uint32(1))
     least = _sliding(order, width, np.minimum)
+    # Strings that run over the end of their text count for nothing.
+    over = ranges(np.maximum(offsets[1:-1] - length + 1, 0), np.minimum(offsets[1:-1], length - 1))
+    least[over[over < len(least)]] = 0
     # A group is an anchor when it is the least of some string around it.
     edge = np.zeros(width - 1, np.uint32)
-    reached = _sliding(np.concatenate([edge, least, edge]), width, np.maximum)
-    at = np.flatnonzero(order == reached)
-    doc = owners(offsets, at)
-    inside = (at + GRAM <= offsets[doc + 1]) & (np.diff(offsets)[doc] >= length)
-    return at[inside], h[at[inside]], doc[inside]
+    at = np.flatnonzero(order == _sliding(np.concatenate([edge, least, edge]), width, np.maximum))
+    starts = at[:, None] - np.arange(width - 1, -1, -1)
+    represents = (starts >= 0) & (starts < len(least)) & (least[np.clip(starts, 0, len(least) - 1)] == order[at][:, None])
+    first = at - (width - 1) + represents.argmax(axis=1)
+    last = at - represents[:, ::-1].argmax(axis=1)
+    return h[at], owners(offsets, at), first, last + length
 
 
 def _joined(batches: list[pa.RecordBatch], column: str, dtype: str) -> np.ndarray:
@@ -91,7 +100,7 @@ def _block_anchors(batches: Iterator[pa.RecordBatch], length: int, shards: int,
     """Anchors that several documents of a block share, by document; or each distinct anchor once, by shard."""
     for rows, data, offsets in text_blocks(batches):
         ids = rows.column("doc_id").to_numpy()
-        _, h, doc = anchors(data, offsets, length)
+        h, doc, _, _ = anchors(data, offsets, length)
         order = np.argsort(h, kind="stable")
         h, doc = h[order], doc[order]
         new = np.ones(len(h) + 1, bool)
@@ -147,15 +156,13 @@ def _binary(octets: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def _surroundings(batches: Iterator[pa.RecordBatch], length: int, shards: int):
     """The text around each shared anchor, to its shard; or, for later copies within the block, what to remove."""
-    reach = length - GRAM
     for rows, data, offsets in text_blocks(batches):
         ids = rows.column("doc_id").to_numpy()
-        at, h, doc = anchors(data, offsets, length)
+        h, doc, begin, end = anchors(data, offsets, length)
         marks = [np.frombuffer(b"".join(x), "<u4") for x in rows.column("marks").to_pylist()]
         wanted = np.concatenate([(np.uint64(i) << np.uint64(32)) | np.unique(m) for i, m in enumerate(marks)])
         shared = np.isin((doc.astype(np.uint64) << np.uint64(32)) | (h & _LOW), wanted)
-        at, h, doc = at[shared], h[shared], doc[shared]
-        begin, end = np.maximum(at - reach, offsets[doc]), np.minimum(at + length, offsets[doc + 1])
+        h, doc, begin, end = h[shared], doc[shared], begin[shared], end[shared]
         texts = _binary(data[ranges(begin, end - begin)], end - begin)
         _, later = _later_copies(texts, ids[doc])
         local_begin, local_end = begin - offsets[doc], end - offsets[doc]
@@ -265,19 +272,22 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, whole_charac
 
     digests = texts.where(F.octet_length("text") >= length).select("doc_id", F.md5("text").alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
-    copies = digests.join(firsts, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("is_copy"))
+    digests.join(firsts, "digest").where("doc_id > first_id").select("doc_id").write.parquet(f"{folder}/copies")
+    copies = spark.read.schema("doc_id long").parquet(f"{folder}/copies")
+    known = F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies
+    originals = texts.join(known, "doc_id", "left_anti")
 
     step = partial(_block_anchors, length=length, shards=shards)
-    here = texts.mapInArrow(partial(step, shared_here=True), "doc_id long, marks binary")
+    here = originals.mapInArrow(partial(step, shared_here=True), "doc_id long, marks binary")
     elsewhere = (
-        texts.mapInArrow(partial(step, shared_here=False), "shard int, marks binary, docs binary")
+        originals.mapInArrow(partial(step, shared_here=False), "shard int, marks binary, docs binary")
         .groupBy("shard")
         .applyInArrow(_shared_anchors, "doc_id long, marks binary")
     )
     marked = here.union(elsewhere).groupBy("doc_id").agg(F.collect_list("marks").alias("marks"))
     around_schema = "shard int, anchor int, doc_id long, begin long, end long, around binary"
     (
-        texts.join(marked.join(copies, "doc_id", "left_anti"), "doc_id")
+        texts.join(marked, "doc_id")
         .mapInArrow(partial(_surroundings, length=length, shards=shards), around_schema)
         .write.parquet(f"{folder}/around")
     )
