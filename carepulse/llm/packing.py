@@ -35,6 +35,8 @@ ROUNDS = 700
 RATE = 0.3
 # How much dearer long pieces are for their length: they fit fewer places, so they go first.
 LONGER = 1.0
+# Patterns are taken as long as they fill this share of a sequence.
+FULL = 0.998
 
 
 def best_pattern(price: np.ndarray, capacity: int) -> np.ndarray:
@@ -73,14 +75,19 @@ def priced_patterns(
     base = lengths * (1 + LONGER * lengths / capacity)
     most = capacity // np.maximum(lengths, 1)
     share = max(1, int((left * lengths).sum()) // capacity // rounds)
+    waiting = np.zeros(capacity + 1, bool)
     chosen = []
     for _ in range(rounds * 2):
-        usable = left >= most
+        usable = (left >= most) & ~waiting
         usable[0] = False
         if not usable.any():
             break
         covered = 1 - left / np.maximum(counts, 1)
         pattern = best_pattern(np.where(usable, base * np.exp(-rate * covered), 0.0), capacity)
+        if pattern.sum() < FULL * capacity:
+            # The gap is for a rarer short length to fill, so its longest piece waits for the best fit.
+            waiting[pattern.max()] = True
+            continue
         used = np.bincount(pattern, minlength=capacity + 1)
         parts = used > 0
         copies = min(share, int((left[parts] // used[parts]).min()))
