@@ -82,9 +82,6 @@ def kpi_sparklines(summary: DataFrame, participation: DataFrame, n: int = 12) ->
     latest_first = Window.partitionBy("kpi").orderBy(F.col("year_month").desc())
     tail = series.withColumn("_n", F.row_number().over(latest_first)).where(F.col("_n") <= n)
     oldest_first = Window.partitionBy("kpi").orderBy("year_month")
-    decimals = F.lit(1)
-    for kpi, _, places, _ in HEADLINE_KPIS:
-        decimals = F.when(F.col("kpi") == kpi, F.lit(places)).otherwise(decimals)
     value = (
         F.when(F.col("kpi") == "active_users", round_half_even(F.col("value"), 0))
         .when(F.col("kpi") == "avg_csat", round_half_even(F.col("value"), 2))

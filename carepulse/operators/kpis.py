@@ -49,8 +49,9 @@ def active_patient_months(events: DataFrame, cal: Calendar) -> DataFrame:
 
 
 def monthly_actives(events: DataFrame, cal: Calendar) -> DataFrame:
-    """(month, active_users): distinct non-NULL patients per month with events."""
-    return active_patient_months(events, cal).groupBy("month").agg(F.count("*").alias("active_users"))
+    """(month, active_users): distinct non-NULL patients per month with events; 0 if no event has a patient."""
+    pairs = calendar_events(events, cal, ["patient_id"]).select("patient_id", "month").distinct()
+    return pairs.groupBy("month").agg(F.count("patient_id").alias("active_users"))
 
 
 def monthly_active_users(

@@ -21,6 +21,7 @@ from carepulse.operators.kpis import (
     NO_SHOW,
     TELEHEALTH,
     active_patient_months,
+    monthly_actives,
     calendar_events,
 )
 
@@ -95,14 +96,15 @@ def rolling_mau(events: DataFrame, cal: Calendar = REPORTING_CALENDAR, months: i
     ``avg_daily_active`` is the mean, over days with events, of each day's
     distinct patients (the BI measure as written iterates days);
     ``avg_monthly_active`` is the mean of monthly distinct patients over
-    months with events.
+    months with events. A day or month whose events have no patient counts
+    with 0.
     """
-    ev = calendar_events(events, cal, ["patient_id"]).where(F.col("patient_id").isNotNull())
-    daily = ev.select("event_date", "patient_id").distinct().groupBy("event_date").agg(F.count("*").alias("dau"))
+    ev = calendar_events(events, cal, ["patient_id"])
+    daily = ev.select("event_date", "patient_id").distinct().groupBy("event_date").agg(F.count("patient_id").alias("dau"))
     per_month_days = daily.groupBy(month_of(F.col("event_date")).alias("month")).agg(
         F.sum("dau").alias("dau_sum"), F.count("*").alias("days")
     )
-    monthly = active_patient_months(events, cal).groupBy("month").agg(F.count("*").alias("mau"))
+    monthly = monthly_actives(events, cal).withColumnRenamed("active_users", "mau")
     m = per_month_days.join(monthly, "month").withColumn("_ord", month_ordinal(F.col("month")))
     # One row per month with events: bounded by the calendar.
     window = Window.orderBy("_ord").rangeBetween(-(months - 1), 0)

@@ -188,7 +188,7 @@ def fit_logistic(wide: DataFrame, names: list[str], split: DataFrame, weights: D
     The penalised objective ``C * sum(w * loss) + |beta|^2 / 2`` has the same
     optimum as MLlib's ``sum(w * loss) / sum(w) + regParam * |beta|^2 / 2`` with
     ``regParam = 1 / (C * sum(w))``; balanced weights sum to the train count.
-    Returns (model, scored test rows, rows dropped for NULL inputs).
+    Returns (model, scored test rows).
     """
     data = _assemble(cut_lineage(_weighted(standardized_wide(wide, names, split), split, weights)), names)
     train = data.where(F.col("split") == "train").withColumn("disengaged", F.col("disengaged").cast("double"))
@@ -385,8 +385,8 @@ def boxplot_stats(df: DataFrame, value: str, group: Column) -> DataFrame:
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
-    # One row per group; adaptive execution broadcasts it once its size is known.
-    joined = staged.join(q, "group_name")
+    # One row for each of the two groups.
+    joined = staged.join(F.broadcast(q), "group_name")
     whiskers = joined.groupBy("group_name", "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("_v") >= lo, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= hi, F.col("_v"))).alias("whisker_high"),

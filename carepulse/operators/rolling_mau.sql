@@ -5,7 +5,7 @@ WITH ev AS (
         event_date NULLS LAST, event_type NULLS LAST, session_duration_sec NULLS LAST, device_type NULLS LAST) = 1
 ),
 e AS (
-    SELECT * FROM ev WHERE event_date BETWEEN DATE '2024-01-01' AND DATE '2026-08-08' AND patient_id IS NOT NULL
+    SELECT * FROM ev WHERE event_date BETWEEN DATE '2024-01-01' AND DATE '2026-08-08'
 ),
 d AS (SELECT event_date, count(DISTINCT patient_id) AS dau FROM e GROUP BY 1),
 m AS (SELECT date_trunc('month', event_date) AS m, count(DISTINCT patient_id) AS mau FROM e GROUP BY 1)

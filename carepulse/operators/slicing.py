@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.calendar import REPORTING_CALENDAR, Calendar, month_of, year_month
+from carepulse.functions.calendar import REPORTING_CALENDAR, Calendar, month_of, month_ordinal, year_month
 from carepulse.functions.ranking import hashed_rank
 from carepulse.functions.rounding import safe_ratio
 from carepulse.operators.cleaning import distinct_encounters
@@ -126,6 +126,37 @@ def provider_drilldown(
     )
 
 
+def provider_noshow_trend(
+    encounters: DataFrame, providers: DataFrame, cal: Calendar = REPORTING_CALENDAR, months: int = 3
+) -> DataFrame:
+    """Each provider's monthly no-show rate and its mean over a month and the ``months - 1`` before it.
+
+    No-shows of any type are held against in-person visits, so a rate may
+    exceed 1; it is NULL in months without such visits, which the mean leaves
+    out. Unknown and NULL providers drop out.
+    """
+    enc = distinct_encounters(encounters, ["provider_id", "encounter_date", "encounter_type", "status"])
+    monthly = (
+        enc.where(cal.contains(F.col("encounter_date")) & F.col("provider_id").isNotNull())
+        .groupBy("provider_id", month_of(F.col("encounter_date")).alias("month"))
+        .agg(
+            F.count_if(F.col("encounter_type") == IN_PERSON).alias("in_person_visits"),
+            F.count_if(F.col("status") == NO_SHOW).alias("no_shows"),
+        )
+        .withColumn("no_show_rate", safe_ratio(F.col("no_shows"), F.col("in_person_visits")))
+    )
+    # A provider has at most one row for each calendar month.
+    recent = Window.partitionBy("provider_id").orderBy(month_ordinal(F.col("month"))).rangeBetween(-(months - 1), 0)
+    return (
+        monthly.withColumn("rolling_no_show_rate", F.avg("no_show_rate").over(recent))
+        .join(providers.select("provider_id", "provider_name", "region"), "provider_id")
+        .select(
+            "provider_id", year_month(F.col("month")).alias("year_month"), "provider_name", "region",
+            F.col("in_person_visits").cast("long"), F.col("no_shows").cast("long"), "no_show_rate", "rolling_no_show_rate",
+        )
+    )
+
+
 def date_hierarchy(events: DataFrame, cal: Calendar = REPORTING_CALENDAR) -> DataFrame:
     """Events and distinct active patients at overall, year, quarter and month level.
 

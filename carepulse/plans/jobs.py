@@ -74,7 +74,7 @@ def disengagement_model(spark: SparkSession, root: str, out: str | None = None)
     dropped = (
         models.null_input_rows(wide, names).join(split, "patient_id").groupBy("split").count().collect()
     )
-    dropped_test = sum(r["count"] for r in dropped if r["split"] == "test")
+    left_out = {part: sum(r["count"] for r in dropped if r["split"] == part) for part in ("train", "test")}
     _, logistic = models.fit_logistic(wide, names, split, weights)
     forest_model, forest = models.fit_forest(wide, names, split, weights)
     paths = {}
@@ -87,7 +87,7 @@ def disengagement_model(spark: SparkSession, root: str, out: str | None = None)
             "p_disengaged", "score"
         )
         auc = models.roc_auc(scored).first()
-        metric_rows.append((name, auc["auc"], auc["positives"], auc["negatives"], dropped_test))
+        metric_rows.append((name, auc["auc"], auc["positives"], auc["negatives"], left_out["train"], left_out["test"]))
         curve = f"{out}/roc_curve_{name}"
         models.roc_curve(scored).write.mode("overwrite").parquet(curve)
         paths[f"roc_curve_{name}"] = curve
@@ -96,7 +96,7 @@ def disengagement_model(spark: SparkSession, root: str, out: str | None = None)
             models.classification_report(scored).write.mode("overwrite").parquet(report)
             paths["classification_report"] = report
     metrics = spark.createDataFrame(
-        metric_rows, "model string, auc double, positives bigint, negatives bigint, test_rows_left_out bigint"
+        metric_rows, "model string, auc double, positives bigint, negatives bigint, train_rows_left_out bigint, test_rows_left_out bigint"
     )
     paths["metrics"] = f"{out}/metrics"
     metrics.write.mode("overwrite").parquet(paths["metrics"])

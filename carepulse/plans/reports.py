@@ -331,6 +331,11 @@ def provider_drilldown(spark: SparkSession, root: str | Warehouse) -> DataFrame:
     return slicing.provider_drilldown(w.encounters, w.providers)
 
 
+def provider_noshow_trend(spark: SparkSession, root: str | Warehouse) -> DataFrame:
+    w = warehouse(spark, root)
+    return slicing.provider_noshow_trend(w.encounters, w.providers)
+
+
 def date_hierarchy(spark: SparkSession, root: str | Warehouse) -> DataFrame:
     return slicing.date_hierarchy(warehouse(spark, root).portal_events)
 

@@ -82,8 +82,8 @@ class PreparedWarehouse(Warehouse):
 
     Reports de-duplicate their inputs themselves (latest row per event,
     encounter copies once); both steps are idempotent, so handing them these
-    tables gives identical results while a job that runs many reports pays
-    for each de-duplication shuffle only once. The tables are written under
+    tables gives identical results. Their own step then sorts rows that hold no
+    repeats any more; it is not skipped. The tables are written under
     ``folder``, which must be shared by the cluster.
     """
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 TRUE_TEXT = ["True", "true", "1"]
 FALSE_TEXT = ["False", "false", "0"]
 
+# Standard CSV doubles a quote inside quoted text.
+CSV_QUOTING = {"quote": '"', "escape": '"'}
+
 # Timestamps are written and read with microseconds and an offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -51,25 +54,32 @@ def conform_types(raw: DataFrame, schema: T.StructType, trim_text: bool = False)
 
 
 def csv_ingest(spark: SparkSession, path: str, table: str, trim_text: bool = False) -> DataFrame:
-    """Read one source table's headed CSV export with its declared schema."""
+    """Read one source table's headed CSV export with its declared schema.
+
+    Columns are found by their names in the header, in any order; further
+    columns are ignored and a missing one is an error. Quoted text may hold
+    commas, doubled quotes and line breaks.
+    """
     schema = SOURCE_SCHEMAS[table]
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (
-        spark.read.schema(text)
+        spark.read.options(**CSV_QUOTING)
         .option("header", True)
+        .option("multiLine", True)
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    if missing := [f.name for f in schema.fields if f.name not in raw.columns]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     return conform_types(raw, schema, trim_text)
 
 
 def csv_export(df: DataFrame, path: str) -> None:
     """Write a table as headed CSV: NULL as an empty field, timestamps with microseconds."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("overwrite").options(**CSV_QUOTING)
         .option("header", True)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("emptyValue", '""')
@@ -110,7 +120,8 @@ def warehouse_load(
         target = f"{warehouse_root}/{name}.parquet"
         writer = df.write.mode("overwrite")
         if name in FACT_DATES and partition_facts:
-            writer = df.repartition(FACT_DATES[name]).write.mode("overwrite").partitionBy(FACT_DATES[name])
+            # Gathers each day's rows, but splits days that are too large for one task.
+            writer = df.hint("rebalance", FACT_DATES[name]).write.mode("overwrite").partitionBy(FACT_DATES[name])
         elif name in FACT_DATES:
             # Date-ordered files give tight row-group statistics, so the
             # reports' calendar predicates skip row groups in the scan.
@@ -161,8 +172,8 @@ def integrity_audit(tables: Callable[[str], DataFrame], cal: Calendar = REPORTIN
     """
     parts: list[DataFrame] = []
 
-    def row(df: DataFrame, table: str, check: str, column: str, violations) -> DataFrame:
-        return df.select(
+    def entry(table: str, check: str, column: str, violations: Column) -> Column:
+        return F.struct(
             F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"),
             F.coalesce(violations, F.lit(0)).cast("long").alias("violations"),
         )
@@ -177,19 +188,19 @@ def integrity_audit(tables: Callable[[str], DataFrame], cal: Calendar = REPORTIN
         if table in calendar_columns:
             day = F.col(calendar_columns[table])
             aggs.append(F.count_if(day.isNotNull() & ~cal.contains(day)).alias("cal"))
-        stats = tables(table).agg(*aggs)
-        parts.append(row(stats, table, "primary_key", key, F.col("dup")))
-        parts.append(row(stats, table, "not_null", key, F.col("nul")))
+        entries = [entry(table, "primary_key", key, F.col("dup")), entry(table, "not_null", key, F.col("nul"))]
         if table in required:
-            parts.append(row(stats, table, "not_null", required[table], F.col("req")))
+            entries.append(entry(table, "not_null", required[table], F.col("req")))
         if table in calendar_columns:
-            parts.append(row(stats, table, "foreign_key", calendar_columns[table], F.col("cal")))
+            entries.append(entry(table, "foreign_key", calendar_columns[table], F.col("cal")))
+        parts.append(tables(table).agg(*aggs).select(F.inline(F.array(*entries))))
     for child, column, parent, key in FOREIGN_KEYS:
         values = tables(child).where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
             F.count("*").alias("_n")
         )
         orphans = values.join(tables(parent).select(F.col(key).alias("_v")), "_v", "left_anti")
-        parts.append(row(orphans.agg(F.sum("_n").alias("n")), child, "foreign_key", column, F.col("n")))
+        violations = entry(child, "foreign_key", column, F.col("n"))
+        parts.append(orphans.agg(F.sum("_n").alias("n")).select(F.inline(F.array(violations))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -276,7 +287,7 @@ def publish_extracts(
         result = spark.read.parquet(staged)
         ordered = result.select(*columns).orderBy(*_order(EXTRACT_ORDER.get(extract, [columns[0]])))
         (
-            ordered.coalesce(1).write.mode("overwrite")
+            ordered.coalesce(1).write.mode("overwrite").options(**CSV_QUOTING)
             .option("header", True).option("emptyValue", '""')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(f"{out_root}/{extract}")
@@ -287,4 +298,7 @@ def publish_extracts(
 
 def read_extract(spark: SparkSession, path: str, extract: str) -> DataFrame:
     """Read a published extract back with its known column types (empty field = NULL)."""
-    return spark.read.schema(EXTRACT_SCHEMAS[extract]).option("header", True).csv(f"{path}/{extract}")
+    return (
+        spark.read.schema(EXTRACT_SCHEMAS[extract]).options(**CSV_QUOTING)
+        .option("header", True).option("multiLine", True).csv(f"{path}/{extract}")
+    )
