@@ -154,8 +154,17 @@ def _binary(octets: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(octets))])
 
 
+def _merged(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping ranges of a document as one; places count from the start of the block."""
+    order = np.argsort(begin, kind="stable")
+    doc, begin, reach = doc[order], begin[order], np.maximum.accumulate(end[order])
+    new = np.ones(len(doc), bool)
+    new[1:] = (begin[1:] > reach[:-1]) | (doc[1:] != doc[:-1])
+    return doc[new], begin[new], reach[np.append(new[1:], True)] if len(doc) else reach
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch], length: int, shards: int):
-    """The text around each shared anchor, to its shard; or, for later copies within the block, what to remove."""
+    """The text around each shared anchor, to its shard; and, without text, what to remove of later copies in the block."""
     for rows, data, offsets in text_blocks(batches):
         ids = rows.column("doc_id").to_numpy()
         h, doc, begin, end = anchors(data, offsets, length)
@@ -165,17 +174,18 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int, shards: int):
         h, doc, begin, end = h[shared], doc[shared], begin[shared], end[shared]
         texts = _binary(data[ranges(begin, end - begin)], end - begin)
         _, later = _later_copies(texts, ids[doc])
-        local_begin, local_end = begin - offsets[doc], end - offsets[doc]
         shard = ((h >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
         first = ~later
-        n, m = int(later.sum()), int(first.sum())
+        gone_doc, gone_begin, gone_end = _merged(doc[later], begin[later], end[later])
+        n = len(gone_doc)
+        both = lambda settled, sent: pa.array(np.concatenate([settled, sent]))
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(np.concatenate([np.full(n, -1, np.int32), shard[first]])),
-                pa.array(np.concatenate([np.zeros(n, np.int32), (h[first] & _LOW).astype(np.uint32).view(np.int32)])),
-                pa.array(np.concatenate([ids[doc[later]], ids[doc[first]]])),
-                pa.array(np.concatenate([local_begin[later], local_begin[first]])),
-                pa.array(np.concatenate([local_end[later], local_end[first]])),
+                both(np.arange(n, dtype=np.int32) % shards, shard[first]),
+                both(np.zeros(n, np.int32), (h[first] & _LOW).astype(np.uint32).view(np.int32)),
+                both(ids[gone_doc], ids[doc[first]]),
+                both(gone_begin - offsets[gone_doc], begin[first] - offsets[doc[first]]),
+                both(gone_end - offsets[gone_doc], end[first] - offsets[doc[first]]),
                 pa.concat_arrays([pa.nulls(n, pa.binary()), texts.filter(pa.array(first)).cast(pa.binary())]),
             ],
             ["shard", "anchor", "doc_id", "begin", "end", "around"],
@@ -184,11 +194,13 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int, shards: int):
 
 def _sort_shard(table: pa.Table, length: int) -> pa.Table:
     """Parts of a shard's texts that stand in a smaller document too."""
-    table = table.combine_chunks()
+    is_settled = pc.is_null(table.column("around"))
+    settled = table.filter(is_settled)
+    table = table.filter(pc.invert(is_settled)).combine_chunks()
     texts = pc.cast(table.column("around"), pa.large_binary()).combine_chunks()
     docs, begin, end = (table.column(c).to_numpy() for c in ("doc_id", "begin", "end"))
     codes, later = _later_copies(texts, docs)
-    out = [(docs[later], begin[later], end[later])]
+    out = [tuple(settled.column(c).to_numpy() for c in ("doc_id", "begin", "end")), (docs[later], begin[later], end[later])]
     # One of each distinct text around an anchor. An anchor with one text only is settled: its strings are in no other.
     rest = np.flatnonzero(~later)
     anchor = table.column("anchor").to_numpy().astype(np.int64)
@@ -285,21 +297,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, whole_charac
         .applyInArrow(_shared_anchors, "doc_id long, marks binary")
     )
     marked = here.union(elsewhere).groupBy("doc_id").agg(F.collect_list("marks").alias("marks"))
-    around_schema = "shard int, anchor int, doc_id long, begin long, end long, around binary"
-    (
-        texts.join(marked, "doc_id")
-        .mapInArrow(partial(_surroundings, length=length, shards=shards), around_schema)
-        .write.parquet(f"{folder}/around")
+    around = texts.join(marked, "doc_id").mapInArrow(
+        partial(_surroundings, length=length, shards=shards),
+        "shard int, anchor int, doc_id long, begin long, end long, around binary",
     )
-    around = spark.read.schema(around_schema).parquet(f"{folder}/around")
 
     def sort_shard(table: pa.Table) -> pa.Table:
         return _sort_shard(table, length)
 
-    sorted_ = around.where("shard >= 0").groupBy("shard").applyInArrow(sort_shard, "doc_id long, begin long, end long")
+    sorted_ = around.groupBy("shard").applyInArrow(sort_shard, "doc_id long, begin long, end long")
     whole = copies.select("doc_id", F.lit(0).cast("long").alias("begin"), F.lit(2**62).alias("end"))
     spans = (
-        around.where("shard < 0").select("doc_id", "begin", "end").union(sorted_).union(whole)
+        sorted_.union(whole)
         .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     )
     return texts.join(spans, "doc_id", "left").mapInArrow(
