@@ -165,7 +165,8 @@ def _merged(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.nda
 
 def _surroundings(batches: Iterator[pa.RecordBatch], length: int, shards: int):
     """The text around each shared anchor, to its shard; and, without text, what to remove of later copies in the block."""
-    for rows, data, offsets in text_blocks(batches):
+    marked = (batch.filter(pc.is_valid(batch.column("marks"))) for batch in batches)
+    for rows, data, offsets in text_blocks(marked):
         ids = rows.column("doc_id").to_numpy()
         h, doc, begin, end = anchors(data, offsets, length)
         marks = [np.frombuffer(b"".join(x), "<u4") for x in rows.column("marks").to_pylist()]
@@ -297,7 +298,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, whole_charac
         .applyInArrow(_shared_anchors, "doc_id long, marks binary")
     )
     marked = here.union(elsewhere).groupBy("doc_id").agg(F.collect_list("marks").alias("marks"))
-    around = texts.join(marked, "doc_id").mapInArrow(
+    # A left join like the last one, so that both read the texts from one shuffle.
+    around = texts.join(marked, "doc_id", "left").mapInArrow(
         partial(_surroundings, length=length, shards=shards),
         "shard int, anchor int, doc_id long, begin long, end long, around binary",
     )
