@@ -52,23 +52,22 @@ def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
 def anchors(
     data: np.ndarray, offsets: np.ndarray, length: int = LENGTH
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and text of the anchors of a block, and where the text that each represents begins and ends.
+    """Hash, text and place of the anchors of a block, and the smallest hash in the string at each place.
 
     For each string of ``length`` bytes within a text, the 16-byte group of
     smallest hash in it is an anchor (all of them, where several are equal).
-    The strings that an anchor represents start at consecutive places.
     """
     width = length - GRAM + 1
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none.astype(np.uint64), none, none, none
+        return none.astype(np.uint64), none, none, none.astype(np.uint32)
     h, size, factor = data.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
     while size < GRAM:
         h = h[:-size] * np.uint64(factor) + h[size:]
         factor = factor * factor % 2**64
         size *= 2
     h = mixed(h)
-    order = np.maximum((h >> np.uint64(32)).astype(np.uint32), np.uint32(1))
+    order = _order(h)
     least = _sliding(order, width, np.minimum)
     # Strings that run over the end of their text count for nothing.
     over = ranges(np.maximum(offsets[1:-1] - length + 1, 0), np.minimum(offsets[1:-1], length - 1))
@@ -76,11 +75,24 @@ def anchors(
     # A group is an anchor when it is the least of some string around it.
     edge = np.zeros(width - 1, np.uint32)
     at = np.flatnonzero(order == _sliding(np.concatenate([edge, least, edge]), width, np.maximum))
-    starts = at[:, None] - np.arange(width - 1, -1, -1)
-    represents = (starts >= 0) & (starts < len(least)) & (least[np.clip(starts, 0, len(least) - 1)] == order[at][:, None])
-    first = at - (width - 1) + represents.argmax(axis=1)
-    last = at - represents[:, ::-1].argmax(axis=1)
-    return h[at], owners(offsets, at), first, last + length
+    return h[at], owners(offsets, at), at, least
+
+
+def _order(h: np.ndarray) -> np.ndarray:
+    return np.maximum((h >> np.uint64(32)).astype(np.uint32), np.uint32(1))
+
+
+def represented(h: np.ndarray, at: np.ndarray, least: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+    """Where the text that each anchor represents begins and ends; its strings start at consecutive places."""
+    width = length - GRAM + 1
+    first, last = np.full(len(at), -1, np.int64), np.zeros(len(at), np.int64)
+    order = _order(h)
+    padded = np.concatenate([np.zeros(width - 1, np.uint32), least, np.zeros(width - 1, np.uint32)])
+    for step in range(width):
+        mine = padded[at + step] == order
+        last[mine] = at[mine] + step
+        first[mine & (first < 0)] = step
+    return at + first - (width - 1), last - (width - 1) + length
 
 
 def _joined(batches: list[pa.RecordBatch], column: str, dtype: str) -> np.ndarray:
@@ -168,11 +180,12 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int, shards: int):
     marked = (batch.filter(pc.is_valid(batch.column("marks"))) for batch in batches)
     for rows, data, offsets in text_blocks(marked):
         ids = rows.column("doc_id").to_numpy()
-        h, doc, begin, end = anchors(data, offsets, length)
+        h, doc, at, least = anchors(data, offsets, length)
         marks = [np.frombuffer(b"".join(x), "<u4") for x in rows.column("marks").to_pylist()]
         wanted = np.concatenate([(np.uint64(i) << np.uint64(32)) | np.unique(m) for i, m in enumerate(marks)])
         shared = np.isin((doc.astype(np.uint64) << np.uint64(32)) | (h & _LOW), wanted)
-        h, doc, begin, end = h[shared], doc[shared], begin[shared], end[shared]
+        h, doc = h[shared], doc[shared]
+        begin, end = represented(h, at[shared], least, length)
         texts = _binary(data[ranges(begin, end - begin)], end - begin)
         _, later = _later_copies(texts, ids[doc])
         shard = ((h >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
@@ -217,16 +230,16 @@ def _sort_shard(table: pa.Table, length: int) -> pa.Table:
     starts = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(one)), sizes)
     array = suffix_array(text)
-    prefix = common_prefixes(text, array, length)
+    # Only suffixes with ``length`` bytes left in their own text start a string.
     whole = np.arange(len(text)) + length <= (starts + sizes)[owner]
-    own = np.where(whole, docs[one][owner], np.iinfo(np.int64).max)
+    array = array[whole[array]]
+    prefix = common_prefixes(text, array, length)
     if len(array):
+        own = docs[one][owner[array]]
         runs = np.flatnonzero(np.concatenate([[True], prefix[array[1:]] < length]))
-        least = np.empty(len(text), np.int64)
-        least[array] = np.repeat(np.minimum.reduceat(own[array], runs), np.diff(np.append(runs, len(array))))
-        repeated = whole & (least < own)
+        least = np.repeat(np.minimum.reduceat(own, runs), np.diff(np.append(runs, len(array))))
         # Runs of repeated starts within one text become one range.
-        hits = np.flatnonzero(repeated)
+        hits = np.sort(array[least < own])
         if len(hits):
             cut = np.concatenate([[True], (np.diff(hits) > length) | (np.diff(owner[hits]) > 0)])
             opens, closes = hits[cut], hits[np.append(cut[1:], True)] + length

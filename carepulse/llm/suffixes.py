@@ -80,19 +80,29 @@ def _names(text: np.ndarray, ordered: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 
 def _rank_sequences(names: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of a sequence of many different names, by doubling the length they are compared on."""
-    rank, length = names.astype(np.int64) + 1, 1
+    """Order of the suffixes of a sequence of many different names.
+
+    The length they are compared on doubles each time, and only those that are
+    still equal to another are sorted again.
+    """
+    n, length = len(names), 1
+    order = np.argsort(names)
+    places, key = np.arange(n), names[order]
+    rank = np.zeros(n + 1, np.int64)
     while True:
-        after = np.zeros_like(rank)
-        after[:-length] = rank[length:]
-        key = (rank << 32) | after
-        order = np.argsort(key, kind="stable")
-        new = np.ones(len(key), np.int64)
-        new[1:] = key[order[1:]] != key[order[:-1]]
-        rank[order] = np.cumsum(new)
-        length *= 2
-        if rank[order[-1]] == len(rank) or length >= len(rank):
+        new = np.ones(len(key) + 1, bool)
+        new[1:-1] = key[1:] != key[:-1]
+        group = places[np.maximum.accumulate(np.where(new[:-1], np.arange(len(key)), 0))]
+        rank[order[places]] = group + 1
+        tied = ~(new[:-1] & new[1:])
+        places, group = places[tied], group[tied]
+        if len(places) == 0:
             return order
+        # Beyond the end, ranks are 0.
+        key = (group << 32) | rank[np.minimum(order[places] + length, n)]
+        by = np.argsort(key)
+        order[places], key = order[places][by], key[by]
+        length *= 2
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -129,25 +139,26 @@ def common_prefixes(text: np.ndarray, array: np.ndarray, limit: int) -> np.ndarr
     """For each position of the text, how many bytes its suffix shares with the one before it in the suffix array.
 
     This is the permuted longest-common-prefix array, kept in text order and
-    counted up to ``limit``.
+    counted up to ``limit``. ``array`` may leave suffixes out; their places get 0.
     """
     n = len(text)
     shared = np.zeros(n, np.int64)
-    if n < 2:
+    if len(array) < 2:
         return shared
     padded = np.concatenate([text, np.zeros(limit + 16, np.uint8)])
     words = np.ndarray((n + limit + 8,), "<u8", buffer=padded.tobytes(), strides=(1,))
-    previous = np.empty(n, np.int64)
+    previous = np.full(n, -1, np.int64)
     previous[array[1:]] = array[:-1]
-    todo = np.sort(array[1:]).astype(np.int64)
+    places = np.flatnonzero(previous >= 0)
+    todo, before = places, previous[places]
     for at in range(0, limit, 8):
-        x = words[todo + at] ^ words[previous[todo] + at]
+        x = words[todo + at] ^ words[before + at]
         equal = x == 0
-        part, rest = todo[~equal], x[~equal]
-        for bits in range(8, 64, 8):
-            shared[part] += (rest & np.uint64((1 << bits) - 1)) == 0
-        shared[todo[equal]] += 8
-        todo = todo[equal]
-    inside = n - np.maximum(np.arange(n), previous)
-    inside[array[0]] = 0
-    return np.minimum(np.minimum(shared, inside), limit)
+        rest = x[~equal]
+        # The lowest bit that differs tells how many whole bytes agree.
+        lowest = np.frexp((rest & (~rest + np.uint64(1))).astype(np.float64))[1] - 1
+        shared[todo[~equal]] = at + (lowest >> 3)
+        todo, before = todo[equal], before[equal]
+    shared[todo] = limit
+    shared[places] = np.minimum(shared[places], n - np.maximum(places, previous[places]))
+    return np.minimum(shared, limit)
