@@ -20,6 +20,15 @@ from carepulse.session import cut_lineage
 EVENT_TIE_BREAK = ["patient_id", "event_date", "event_type", "session_duration_sec", "device_type"]
 
 
+# Column metadata of an ``event_id`` that no two rows share.
+_LATEST_ONLY = "latest_rows_only"
+
+
+def mark_latest(events: DataFrame) -> DataFrame:
+    """State that ``events`` holds each event once, so that :func:`latest_events` returns it without a shuffle."""
+    return events.withMetadata("event_id", {_LATEST_ONLY: True})
+
+
 def latest_events(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``event_id``: the row with the latest ``recorded_at``.
 
@@ -30,10 +39,12 @@ def latest_events(events: DataFrame, columns: Sequence[str] | None = None) -> Da
     per input split. Ties on
     ``recorded_at`` are broken by the row's values (``EVENT_TIE_BREAK``), so
     every report and every rerun keeps the same row. ``columns`` selects what
-    is returned.
+    is returned. Events marked by :func:`mark_latest` are returned as they are.
     """
     cols = list(columns) if columns is not None else list(events.columns)
     keep = list(dict.fromkeys(["event_id", *cols, "recorded_at"]))
+    if events.schema["event_id"].metadata.get(_LATEST_ONLY):
+        return events.select(*keep)
     # The shuffled columns are the same for every caller, so several reports
     # in one plan share one exchange.
     carried = list(dict.fromkeys(["event_id", "recorded_at", *EVENT_TIE_BREAK, *keep]))
@@ -75,21 +86,23 @@ def flag_events(events: DataFrame, patients: DataFrame, cal, broadcast_limit: in
 
     'repeat' marks each row of an event_id other than its surviving row (the
     one :func:`latest_events` keeps); the survivor alone is checked for the
-    other reasons. Rows are first counted per distinct content (a hash
-    aggregate that collapses re-sent copies before any shuffle), the surviving
-    content of each event is chosen among distinct contents, and repeated
-    copies are regenerated from the counts in chunks of ``copies_per_task``
-    rows, so a burst of re-sent copies of one event never lands in one task.
+    other reasons. Repeats are counted per distinct content: its rows, less one
+    where the content survives. That count is an aggregate over whole contents,
+    so the re-sends of one event, equal or not, spread over all tasks; equal
+    copies are regenerated from the counts in chunks of ``copies_per_task`` rows.
     Unknown patients are found on distinct ids; that exception list is
     broadcast once its size is checked, so event rows (with their heavily
     skewed patient ids) never shuffle on patient_id. Beyond ``broadcast_limit``
     ids it is a shuffled join that adaptive execution splits when skewed.
     """
     cols = list(events.columns)
-    contents = events.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    order = [F.col("recorded_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in EVENT_TIE_BREAK]]
-    ranked = contents.withColumn("_rank", F.row_number().over(Window.partitionBy("event_id").orderBy(*order)))
-    survivors = ranked.where(F.col("_rank") == 1).drop("_rank", "_copies")
+    survivors = latest_events(events).select(*cols)
+    repeats = (
+        events.withColumn("_rows", F.lit(1))
+        .unionByName(survivors.withColumn("_rows", F.lit(-1)))
+        .groupBy(*cols).agg(F.sum("_rows").alias("_repeats"))
+        .where(F.col("_repeats") > 0)
+    )
     unknown = cut_lineage(unknown_patient_ids(events, patients).withColumn("_unknown", F.lit(True)))
     if unknown.count() <= broadcast_limit:
         unknown = F.broadcast(unknown)
@@ -100,15 +113,12 @@ def flag_events(events: DataFrame, patients: DataFrame, cal, broadcast_limit: in
         .when(F.col("event_date").isNull(), F.lit("no_date"))
         .when(~cal.contains(F.col("event_date")), F.lit("outside_calendar")),
     ).select(*cols, "reason")
-    repeats = ranked.select(
-        *cols, (F.col("_copies") - F.when(F.col("_rank") == 1, 1).otherwise(0)).alias("_repeats")
-    ).where(F.col("_repeats") > 0)
     chunk = F.lit(int(copies_per_task))
     chunks = repeats.select(
         *cols, "_repeats",
         F.explode(F.sequence(F.lit(0), F.ceil(F.col("_repeats") / chunk).cast("int") - 1)).alias("_chunk"),
     ).withColumn("_n", F.least(chunk, F.col("_repeats") - F.col("_chunk") * chunk).cast("int"))
-    spread = chunks.repartition(F.col("event_id"), F.col("_chunk")) if copies_per_task > 0 else chunks
+    spread = chunks.repartition(*cols, "_chunk") if copies_per_task > 0 else chunks
     copies = spread.select(*cols, F.explode(F.array_repeat(F.lit(True), F.col("_n"))).alias("_copy")).select(
         *cols, F.lit("repeat").alias("reason")
     )

@@ -220,6 +220,20 @@ def fit_forest(wide: DataFrame, names: list[str], split: DataFrame, weights: Dat
     return model, _probability(model.transform(test))
 
 
+def score_rows(model, wide: DataFrame, names: list[str]) -> DataFrame:
+    """A fitted forest's risk for every row of the wide matrix; rows with a NULL input are left out."""
+    return _probability(model.transform(_assemble(wide, names)))
+
+
+def risk_ranking(scored: DataFrame) -> DataFrame:
+    """All scored patients with ``risk_rank``, 1 for the highest risk; equal risks share a rank."""
+    per_score = scored.groupBy("p_disengaged").agg(F.count("*").alias("patients"))
+    ranks = descending_running_totals(per_score, "p_disengaged", ["patients"]).select(
+        "p_disengaged", (F.col("cum_patients") - F.col("patients") + 1).cast("long").alias("risk_rank")
+    )
+    return scored.join(ranks, "p_disengaged").select("risk_rank", "patient_id", "p_disengaged", "disengaged")
+
+
 def null_input_rows(wide: DataFrame, names: list[str]) -> DataFrame:
     """Rows per split that carry a NULL input and so are left out of fitting and scoring."""
     any_null = F.lit(False)

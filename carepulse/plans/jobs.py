@@ -61,7 +61,9 @@ def disengagement_model(spark: SparkSession, root: str, out: str | None = None)
 
     Writes: metrics (AUC, class counts, rows scored and rows left out for
     NULL inputs per model), ROC curves, forest importances, the forest's
-    classification report at 0.5 and the test-set scores. Returns the paths.
+    classification report at 0.5, the test-set scores, and ``risk_list``: every
+    eligible patient without NULL inputs, ranked by the forest's risk for
+    outreach. Returns the paths.
     """
     out = _out(spark, out, "disengagement_model")
     w = Warehouse(spark, root)
@@ -77,7 +79,8 @@ def disengagement_model(spark: SparkSession, root: str, out: str | None = None)
     left_out = {part: sum(r["count"] for r in dropped if r["split"] == part) for part in ("train", "test")}
     _, logistic = models.fit_logistic(wide, names, split, weights)
     forest_model, forest = models.fit_forest(wide, names, split, weights)
-    paths = {}
+    paths = {"risk_list": f"{out}/risk_list"}
+    models.risk_ranking(models.score_rows(forest_model, wide, names)).write.mode("overwrite").parquet(paths["risk_list"])
     metric_rows = []
     for name, scored in (("logistic_regression", logistic), ("random_forest", forest)):
         scored = scored.withColumn("model", F.lit(name))
@@ -120,7 +123,7 @@ def kpi_reports(spark: SparkSession, root: str | Warehouse) -> dict[str, object]
 def kpi_extract_publish(spark: SparkSession, root: str | Warehouse, out: str | None = None) -> DataFrame:
     """Publish the eight KPI extracts as headed CSV under ``out``; rows per extract.
 
-    Events and encounters are de-duplicated once for all eight reports.
+    The latest row of each event is found once for all eight reports.
     """
     out = _out(spark, out, "kpi_extracts")
     prepared = root if isinstance(root, Warehouse) else PreparedWarehouse(spark, root, f"{out}/prepared")
@@ -128,9 +131,10 @@ def kpi_extract_publish(spark: SparkSession, root: str | Warehouse, out: str | N
 
 
 def extract_read_back(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Publish the extracts, then read the executive summary extract back with its schema."""
+    """Publish the executive summary extract, then read it back with its schema."""
     out = _out(spark, out, "kpi_extracts")
-    kpi_extract_publish(spark, root, out)
+    summary = {"executive_summary": lambda: reports.executive_summary(spark, root)}
+    warehouse.publish_extracts(spark, summary, f"{out}/extracts", f"{out}/staging")
     return warehouse.read_extract(spark, f"{out}/extracts", "08_executive_summary_view")
 
 

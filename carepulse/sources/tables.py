@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carepulse.operators.cleaning import latest_events, mark_latest
 from carepulse.sources.schemas import ALL_SCHEMAS
 
 
@@ -78,32 +79,20 @@ def warehouse(spark: SparkSession, root: str | Warehouse) -> Warehouse:
 
 
 class PreparedWarehouse(Warehouse):
-    """A warehouse whose portal events and encounters are de-duplicated once and stored.
+    """A warehouse whose portal events are reduced to the latest row of each event once, and stored.
 
-    Reports de-duplicate their inputs themselves (latest row per event,
-    encounter copies once); both steps are idempotent, so handing them these
-    tables gives identical results. Their own step then sorts rows that hold no
-    repeats any more; it is not skipped. The tables are written under
-    ``folder``, which must be shared by the cluster.
+    The stored table is marked as holding each event once, so reports read it
+    as it is: they shuffle no events to find the latest rows, and their date
+    filters reach the scan. It is written under ``folder``, which must be
+    shared by the cluster. Encounter copies are left to the reports, whose
+    aggregates drop them before any shuffle.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str):
         super().__init__(spark, root)
         self.folder = folder.rstrip("/")
 
-    def _stored(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        df.write.mode("overwrite").parquet(path)
-        return read_table(self.spark, self.folder, name)
-
     @cached_property
     def portal_events(self) -> DataFrame:
-        from carepulse.operators.cleaning import latest_events
-
-        return self._stored("portal_events", latest_events(self.table("portal_events")))
-
-    @cached_property
-    def encounters(self) -> DataFrame:
-        from carepulse.operators.cleaning import distinct_encounters
-
-        return self._stored("encounters", distinct_encounters(self.table("encounters")))
+        latest_events(self.table("portal_events")).write.mode("overwrite").parquet(f"{self.folder}/portal_events.parquet")
+        return mark_latest(read_table(self.spark, self.folder, "portal_events"))

@@ -9,8 +9,9 @@ Fact rows arrive as Structured Streaming sources (portal events in
 2. the months the batch touches are found - for events also the months of
    earlier rows that share an ``event_id`` with the batch, because a re-sent
    event replaces its earlier row, possibly in another month;
-3. only those months are recomputed from the store, with the same operators
-   the batch reports use, and written as that batch's month figures;
+3. only those months are read from the store, which is partitioned by month,
+   and recomputed with the same operators the batch reports use; the results
+   are written as that batch's month figures;
 4. the current report is the latest figures of each month.
 
 Progress (source offsets and commits) lives in the query's checkpoint
@@ -19,6 +20,7 @@ folder, so a restarted query resumes after the last committed batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -79,6 +81,79 @@ def latest_by_month(figures: DataFrame) -> DataFrame:
     return figures.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n", "batch_id")
 
 
+# Stored month of rows whose date is missing or outside the calendar.
+OUTSIDE = "outside"
+
+
+class StoredRows:
+    """The rows of one fact taken in so far, partitioned by batch and month."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, day: str, cal: Calendar):
+        self.spark, self.path, self.day, self.cal = spark, path, day, cal
+        self.columns = schema.fieldNames()
+        self.schema = T.StructType(
+            [*schema.fields, T.StructField("stored_month", T.StringType()), T.StructField("batch_id", T.LongType())]
+        )
+
+    def rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/rows")
+
+    def of_months(self, months: list[str]) -> DataFrame:
+        """The stored rows of these months; other months' files are not read."""
+        return self.rows().where(F.col("stored_month").isin(months)).select(*self.columns)
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        month = F.when(self.cal.contains(F.col(self.day)), year_month(F.col(self.day)))
+        (
+            batch.select(*self.columns, F.coalesce(month, F.lit(OUTSIDE)).alias("stored_month"))
+            .hint("rebalance", "stored_month")
+            .write.mode("overwrite").partitionBy("stored_month").parquet(f"{self.path}/rows/batch_id={batch_id}")
+        )
+
+    def refreshed(self, batch_id: int) -> tuple[list[str], DataFrame]:
+        """The months that a stored batch touches, and all rows that decide their figures."""
+        months = _months(self.rows().where(F.col("batch_id") == batch_id))
+        return months, self.of_months(months)
+
+
+class StoredEvents(StoredRows):
+    """Stored portal events, where a re-sent event replaces its earlier row, possibly in another month.
+
+    Events with rows in several months are also kept in a small table of their
+    own. With it, a month is recomputed without reading the others: it shows
+    which of the month's rows have been replaced elsewhere.
+    """
+
+    def refreshed(self, batch_id: int) -> tuple[list[str], DataFrame]:
+        rows = self.rows()
+        new = rows.where(F.col("batch_id") == batch_id).select(F.col("event_id").alias("new_id")).distinct()
+        # Of earlier batches this reads the ids alone.
+        related = rows.select("event_id", "stored_month").join(new, F.col("event_id").eqNullSafe(F.col("new_id")), "left_semi")
+        months = _months(related)
+        moved = (
+            related.groupBy(F.col("event_id").alias("moved_id"))
+            .agg(F.count_distinct("stored_month").alias("months"))
+            .where("months > 1")
+        )
+        self.of_months(months).join(moved, F.col("event_id").eqNullSafe(F.col("moved_id")), "left_semi").write.mode(
+            "overwrite"
+        ).parquet(f"{self.path}/moved/batch_id={batch_id}")
+        replaced = self.spark.read.schema(self.schema).parquet(f"{self.path}/moved").select(*self.columns)
+        # Rows that stand in both are copies, and copies of an event count once.
+        return months, self.of_months(months).unionByName(replaced)
+
+
+def _months(rows: DataFrame) -> list[str]:
+    """Stored months of the rows: at most one for each calendar month, and one for other dates."""
+    return sorted(r.stored_month for r in rows.select("stored_month").distinct().collect())
+
+
+def _month_table(spark: SparkSession, months: list[str]) -> DataFrame:
+    """Calendar months among ``months``, one row each with the month's first day."""
+    days = [(dt.date.fromisoformat(f"{m}-01"),) for m in months if m != OUTSIDE]
+    return F.broadcast(spark.createDataFrame(days, "month date"))
+
+
 class SummaryRefresh:
     """Keeps the monthly executive summary current as the four facts arrive in batches."""
 
@@ -93,6 +168,12 @@ class SummaryRefresh:
         self.spark = spark
         self.store = store.rstrip("/")
         self.cal = cal
+        self.rows = {
+            fact: (StoredEvents if fact == "portal_events" else StoredRows)(
+                spark, f"{self.store}/{fact}", schema, day, cal
+            )
+            for fact, (schema, _, day) in SUMMARY_FACTS.items()
+        }
 
     def source(self, landing: dict[str, str], files_per_batch: int | None = None) -> DataFrame:
         """One envelope stream over the landing folders of the four facts."""
@@ -113,34 +194,15 @@ class SummaryRefresh:
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         return _triggered(writer, processing_time).start()
 
-    def _touched_months(self, fact: str, new: DataFrame, rows: DataFrame) -> DataFrame:
-        if fact == "portal_events":
-            ids = new.select("record_id").distinct()
-            related = rows.where(F.col("fact") == fact).join(ids, "record_id", "left_semi")
-            days = related.select("day")
-        else:
-            days = new.select("day")
-        return (
-            days.where(self.cal.contains(F.col("day")))
-            .select(month_of(F.col("day")).alias("month"))
-            .distinct()
-        )
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch.write.mode("overwrite").parquet(f"{self.store}/rows/batch_id={batch_id}")
-        new = spark.read.parquet(f"{self.store}/rows/batch_id={batch_id}")
-        rows = spark.read.parquet(f"{self.store}/rows")
+        batch = batch.persist()
+        for fact, stored in self.rows.items():
+            stored.add(from_envelope(fact, batch), batch_id)
+        batch.unpersist()
         for fact, figures_of in self.FIGURES.items():
-            new_f = new.where(F.col("fact") == fact)
-            # At most one row per calendar month: a bounded table.
-            touched = F.broadcast(self._touched_months(fact, new_f, rows))
-            fact_rows = rows.where(F.col("fact") == fact).withColumn("month", month_of(F.col("day")))
-            in_touched = fact_rows.join(touched, "month", "left_semi")
-            if fact == "portal_events":
-                in_touched = fact_rows.join(in_touched.select("record_id").distinct(), "record_id", "left_semi")
-            figures = figures_of(from_envelope(fact, in_touched.drop("month")), self.cal)
-            refreshed = touched.join(figures, "month", "left").withColumn("batch_id", F.lit(batch_id))
+            months, rows = self.rows[fact].refreshed(batch_id)
+            figures = figures_of(rows, self.cal)
+            refreshed = _month_table(self.spark, months).join(figures, "month", "left").withColumn("batch_id", F.lit(batch_id))
             refreshed.write.mode("overwrite").parquet(f"{self.store}/figures/{fact}/batch_id={batch_id}")
         self.summary().write.mode("overwrite").parquet(f"{self.store}/summary/batch_id={batch_id}")
 
@@ -177,6 +239,7 @@ class MonthlyActivesRefresh:
         self.store = store.rstrip("/")
         self.late_days = late_days
         self.cal = cal
+        self.events = StoredEvents(spark, f"{self.store}/portal_events", PORTAL_EVENTS, "event_date", cal)
 
     def on_time(self, events: DataFrame) -> DataFrame:
         last_day = F.date_add(F.col("event_date"), self.late_days + 1)
@@ -203,20 +266,12 @@ class MonthlyActivesRefresh:
         return _triggered(writer, processing_time).start()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch.write.mode("overwrite").parquet(f"{self.store}/rows/batch_id={batch_id}")
-        new = spark.read.parquet(f"{self.store}/rows/batch_id={batch_id}")
-        rows = spark.read.parquet(f"{self.store}/rows").drop("batch_id")
-        related = rows.join(new.select("event_id").distinct(), "event_id", "left_semi")
-        # At most one row per calendar month: a bounded table.
-        touched = F.broadcast(related.select(month_of(F.col("event_date")).alias("month")).distinct())
-        dated = rows.withColumn("month", month_of(F.col("event_date")))
-        ids = dated.join(touched, "month", "left_semi").select("event_id").distinct()
-        current = latest_events(rows.join(ids, "event_id", "left_semi"), ["patient_id", "event_date"])
-        counts = current.groupBy(month_of(F.col("event_date")).alias("month")).agg(
+        self.events.add(batch, batch_id)
+        months, rows = self.events.refreshed(batch_id)
+        counts = latest_events(rows, ["patient_id", "event_date"]).groupBy(month_of(F.col("event_date")).alias("month")).agg(
             F.count_distinct("patient_id").alias("active_users"), F.count("*").alias("portal_events")
         )
-        refreshed = touched.join(counts, "month", "left").withColumn("batch_id", F.lit(batch_id))
+        refreshed = _month_table(self.spark, months).join(counts, "month", "left").withColumn("batch_id", F.lit(batch_id))
         refreshed.write.mode("overwrite").parquet(f"{self.store}/counts/batch_id={batch_id}")
 
     def result(self) -> DataFrame:
