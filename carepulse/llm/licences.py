@@ -9,6 +9,7 @@ in full or as a one-line notice.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,14 +39,39 @@ def canonical(text: Column) -> Column:
     return F.trim(F.when(words.rlike(pattern), plain).otherwise(words))
 
 
+def _variants(text: str, titles: list[str], wordings: list[tuple[str, str]]) -> set[str]:
+    """A licence text under each of its titles and without one, in each wording, with and without its appendix."""
+    texts = {text.strip()}
+    for usual, other in wordings:
+        found = re.compile(r"\s+".join(map(re.escape, usual.split())))
+        texts |= {found.sub(other, t) for t in texts}
+    for t in list(texts):
+        if end := re.search(r"END OF TERMS AND CONDITIONS", t):
+            texts |= {t[: end.start()], t[: end.end()]}
+    if titles:
+        own = next((title for title in titles if text.strip().startswith(title + "\n")), "")
+        texts = {f"{title}\n{t[len(own):]}" for t in texts for title in ["", *titles]}
+    return texts
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The licence texts and notices that come with the package: ``licence``, ``kind`` ('text' or 'notice'), ``text``."""
+    """The licence texts and notices that come with the package: ``licence``, ``kind`` ('text' or 'notice'), ``text``.
+
+    A file holds one text; what follows ``~`` in its name tells texts of one licence apart.
+    """
     folder = Path(__file__).parent / "licence_texts"
-    rows = [(p.stem, "text", p.read_text()) for p in sorted(folder.glob("*.txt")) if p.stem != "notices"]
-    for line in (folder / "notices.txt").read_text().splitlines():
-        name, _, notice = line.partition("\t")
-        if notice:
-            rows.append((name, "notice", notice))
+
+    def lines(name: str) -> list[list[str]]:
+        return [line.split("\t") for line in (folder / name).read_text().splitlines() if "\t" in line]
+
+    rows = []
+    for path in sorted(folder.glob("*.txt")):
+        if path.name not in ("notices.txt", "titles.txt", "wordings.txt"):
+            licence = path.stem.partition("~")[0]
+            titles = [title for name, title in lines("titles.txt") if name == licence]
+            wordings = [(usual, other) for name, usual, other in lines("wordings.txt") if name == licence]
+            rows += [(licence, "text", text) for text in sorted(_variants(path.read_text(), titles, wordings))]
+    rows += [(licence, "notice", notice) for licence, notice in lines("notices.txt")]
     return spark.createDataFrame(rows, "licence string, kind string, text string")
 
 
