@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
+from unicodedata import category, name
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,11 @@ from carepulse.llm.features import span_hashes, word_spans
 # Word counts are kept in so many hash buckets: a model of fixed size.
 BUCKETS = 1 << 19
 STEM_BYTES = 4
+# Words of more bytes are taken in groups of so many characters.
+LONGEST_WORD = 64
+GROUP = 8
+# Scripts that put no spaces between words.
+UNSPACED = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN", "YI ", "BOPOMOFO")
 DRIFT = 1.0
 # Words of average rate that every word and every beginning is taken to have been seen besides.
 PRIOR = 4.0
@@ -48,11 +54,61 @@ class ToxicityModel:
     intercept: float = -20.0
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """For each code point: 0 if it ends a word, 2 if its script has no spaces between words, otherwise 1."""
+    kinds = np.ones(0x110000, np.uint8)
+    kinds[0x20000:0x40000] = 2
+    for c in range(128, 0x20000):
+        if category(chr(c))[0] in "ZP" or category(chr(c)) == "Cc" or c in (0x200B, 0x2060, 0xFEFF):
+            kinds[c] = 0
+        elif name(chr(c), "").startswith(UNSPACED):
+            kinds[c] = 2
+    return kinds
+
+
+def word_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all that is scored: words, pairs of neighbouring characters and groups of characters.
+
+    Words end at spaces and punctuation of any script. Where a script has no
+    spaces, every two neighbouring characters count as a word, and a word over
+    ``LONGEST_WORD`` bytes is cut into groups of ``GROUP`` characters, so that
+    no part of a text is left out.
+    """
+    leads = np.flatnonzero(data >= 0xC2)
+    first = data[leads].astype(np.int64)
+    size = 2 + (first >= 0xE0) + (first >= 0xF0)
+    code = first & (0x7F >> size)
+    for k in (1, 2, 3):
+        more = size > k
+        code[more] = code[more] << 6 | data[leads[more] + k] & 0x3F
+    kind = _character_kinds()[code]
+    spaced = data.copy()
+    for k in range(4):
+        spaced[leads[(kind != 1) & (size > k)] + k] = 32
+    starts, ends = word_spans(spaced, offsets)
+
+    single, single_end = leads[kind == 2], (leads + size)[kind == 2]
+    text = np.searchsorted(offsets, single, side="right")
+    joined = np.zeros(len(single) + 1, bool)
+    joined[1:-1] = (single[1:] == single_end[:-1]) & (text[1:] == text[:-1])
+    pair_end = np.where(joined[1:], np.append(single_end[1:], 0), single_end) if len(single) else single_end
+    kept = joined[1:] | ~joined[:-1]  # the last character of a run is in the pair before
+
+    long = np.flatnonzero(ends - starts > LONGEST_WORD)
+    groups = [a + np.flatnonzero((data[a:b] & 0xC0) != 0x80)[::GROUP] for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+    group_ends = [np.append(g[1:], b) for g, b in zip(groups, ends[long].tolist())]
+    starts = np.concatenate([np.delete(starts, long), single[kept], *groups])
+    ends = np.concatenate([np.delete(ends, long), pair_end[kept], *group_ends])
+    order = np.argsort(starts, kind="stable")
+    return starts[order], ends[order]
+
+
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Spans of all words, and the buckets of each whole word and of its beginning."""
-    starts, ends = word_spans(data, offsets)
+    starts, ends = word_pieces(data, offsets)
     lengths = ends - starts
-    whole = span_hashes(data, starts, np.minimum(lengths, 64)) % np.uint64(BUCKETS)
+    whole = span_hashes(data, starts, lengths) % np.uint64(BUCKETS)
     stem = span_hashes(data, starts, np.minimum(lengths, STEM_BYTES)) % np.uint64(BUCKETS)
     return starts, ends, whole.astype(np.int64), stem.astype(np.int64)
 
