@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import decontamination, language, licences as licence_lookup, merkle, near_duplicates as near, packing, passages, token_archive, token_counts, toxicity
+from carepulse.llm import decontamination, fill_in_middle, language, licences as licence_lookup, merkle, near_duplicates as near, packing, passages, token_archive, token_counts, toxicity
 from carepulse.llm.tokens import tokenizer_path
 from carepulse.session import run_folder
 
@@ -97,3 +97,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without the 50-byte strings that earlier documents have."""
     cut = passages.remove_repeated_passages(_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rearranged_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document made ready for fill-in-the-middle training, and the checksum of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, root, "documents"))
+    restored = fill_in_middle.restore_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
