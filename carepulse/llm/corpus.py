@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import decontamination, fill_in_middle, language, licences as licence_lookup, merkle, near_duplicates as near, packing, passages, token_archive, token_counts, toxicity
+from carepulse.llm import decontamination, fill_in_middle, language, lexical_search, licences as licence_lookup, merkle, near_duplicates as near, packing, passages, token_archive, token_counts, toxicity
 from carepulse.llm.tokens import tokenizer_path
 from carepulse.session import run_folder
 
@@ -107,3 +107,8 @@ def rearranged_texts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that match each benchmark item best by their terms."""
+    return lexical_search.search_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
