@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import decontamination, fill_in_middle, language, lexical_search, licences as licence_lookup, merkle, near_duplicates as near, packing, passages, token_archive, token_counts, toxicity
+from carepulse.llm import compression, decontamination, fill_in_middle, language, lexical_search, licences as licence_lookup, merkle, near_duplicates as near, packing, passages, token_archive, token_counts, toxicity
 from carepulse.llm.tokens import tokenizer_path
 from carepulse.session import run_folder
 
@@ -112,3 +112,10 @@ def rearranged_texts(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The documents that match each benchmark item best by their terms."""
     return lexical_search.search_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well every document is predicted by a byte model learned from four of five folds."""
+    held_out = _fold("doc_id", 5) == 1
+    scored = compression.score_texts(_table(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

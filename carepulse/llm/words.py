@@ -7,8 +7,9 @@ import pyarrow as pa
 
 from carepulse.llm.features import word_spans
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+# Each byte with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 # The bytes of terms: ASCII letters and digits and all other characters than ASCII ones.
 TERM_BYTES = np.zeros(256, bool)
@@ -25,6 +26,6 @@ def lowered_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tu
         return pa.array([], pa.large_binary()).dictionary_encode(), np.zeros(len(offsets), np.int64)
     # Words and the gaps between them take turns.
     edges = np.stack([starts, ends], axis=1).reshape(-1).astype(np.int64)
-    pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(_LOWER[data])])
+    pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(LOWER[data])])
     words = pieces.take(pa.array(np.arange(0, len(edges) - 1, 2)))
     return words.dictionary_encode(), np.searchsorted(starts, offsets)
