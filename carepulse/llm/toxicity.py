@@ -17,13 +17,13 @@ from functools import cache, partial
 from unicodedata import category, name
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.blocks import text_blocks
 from carepulse.llm.features import span_hashes, word_spans
+from carepulse.session import run_folder
 
 # Word counts are kept in so many hash buckets: a model of fixed size.
 BUCKETS = 1 << 19
@@ -34,10 +34,12 @@ GROUP = 8
 # Scripts that put no spaces between words.
 UNSPACED = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN", "YI ", "BOPOMOFO")
 DRIFT = 1.0
-# Words of average rate that every word and every beginning is taken to have been seen besides.
-PRIOR = 4.0
+# Words of average rate that every word and every beginning is taken to have been seen besides: the best of these is taken.
+PRIORS = (1.0, 2.0, 4.0, 8.0)
 MAX_TRAINING_DOCUMENTS = 20_000
 REJECT_SCORE = 0.7
+# Texts are scored in blocks of about so many bytes.
+TEXT_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,7 @@ class ToxicityModel:
     seen: np.ndarray
     stem_rate: np.ndarray
     base: float  # log-odds of all words together
+    prior: float
     scale: float = 1.0  # of the extreme-value distribution of clean documents' best runs
     location: float = 0.0
     slope: float = 0.0  # of the logistic curve from excess to score
@@ -126,19 +129,19 @@ def _count(batches: Iterator[pa.RecordBatch]):
     yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
 
-def _model_of(counts: np.ndarray) -> ToxicityModel:
+def _model_of(counts: np.ndarray, prior: float) -> ToxicityModel:
     toxic, other, toxic_stems, other_stems = counts.astype(np.float64)
     overall = (toxic.sum() + 1) / (toxic.sum() + other.sum() + 2)
-    stem_rate = (toxic_stems + PRIOR * overall) / (toxic_stems + other_stems + PRIOR)
+    stem_rate = (toxic_stems + prior * overall) / (toxic_stems + other_stems + prior)
     as_float = np.float32
     return ToxicityModel(
-        toxic.astype(as_float), (toxic + other).astype(as_float), stem_rate.astype(as_float), float(np.log(overall / (1 - overall)))
+        toxic.astype(as_float), (toxic + other).astype(as_float), stem_rate.astype(as_float), float(np.log(overall / (1 - overall))), prior
     )
 
 
 def word_scores(model: ToxicityModel, whole: np.ndarray, stem: np.ndarray) -> np.ndarray:
     """Log-odds of each word against the rate of all words, less the drift."""
-    rate = (model.toxic[whole] + PRIOR * model.stem_rate[stem]) / (model.seen[whole] + PRIOR)
+    rate = (model.toxic[whole] + model.prior * model.stem_rate[stem]) / (model.seen[whole] + model.prior)
     rate = np.clip(rate.astype(np.float64), 1e-6, 1 - 1e-6)
     return np.log(rate / (1 - rate)) - model.base - DRIFT
 
@@ -170,23 +173,23 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     kept segment that contains it scores more.
     """
     total = 0.0
-    held: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    # Start, end, sum before, sum after, and the place of the nearest earlier segment that begins lower.
+    held: list[tuple[int, int, float, float, int]] = []
     for i, s in enumerate(scores):
         low, total = total, total + s
         if s <= 0:
             continue
-        start = i
-        while held:
-            # The nearest earlier segment that begins below this one.
-            j = len(held) - 1
+        start, j = i, len(held) - 1
+        while True:
             while j >= 0 and held[j][2] >= low:
-                j -= 1
+                j = held[j][4]
             if j < 0 or held[j][3] >= total:
                 break
-            start, low = held[j][0], held[j][2]
+            start, low, before = held[j][0], held[j][2], held[j][4]
             del held[j:]
-        held.append((start, i + 1, low, total))
-    return [(a, b, high - low) for a, b, low, high in held]
+            j = before
+        held.append((start, i + 1, low, total, j))
+    return [(a, b, high - low) for a, b, low, high, _ in held]
 
 
 def _excess(model: ToxicityModel, score: np.ndarray | float, words: np.ndarray | float):
@@ -215,14 +218,16 @@ def _passages(model: ToxicityModel, data: np.ndarray, offsets: np.ndarray) -> tu
     return total, passages
 
 
-def _best_runs(batches: Iterator[pa.RecordBatch], model: ToxicityModel, totals: bool):
-    for rows, data, offsets in text_blocks(batches):
+def _best_runs(batches: Iterator[pa.RecordBatch], models: list[ToxicityModel], totals: bool):
+    """For each model and text, the highest run or the total excess."""
+    for rows, data, offsets in text_blocks(batches, TEXT_BYTES):
         starts, _, whole, stem = _words(data, offsets)
         bounds = np.searchsorted(starts, offsets)
-        value = _passages(model, data, offsets)[0] if totals else document_runs(word_scores(model, whole, stem), bounds)
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("toxic"), pa.array(np.diff(bounds)), pa.array(value)], ["toxic", "words", "value"]
-        )
+        for k, model in enumerate(models):
+            value = _passages(model, data, offsets)[0] if totals else document_runs(word_scores(model, whole, stem), bounds)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(value), k)), rows.column("toxic"), pa.array(np.diff(bounds)), pa.array(value)], ["model", "toxic", "words", "value"]
+            )
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -243,7 +248,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_
     """Fit the model to labelled documents: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
     About ``max_documents`` of them are taken, drawn by a hash of ``doc_id``;
-    two thirds give the word counts, the others the two curves. Rows with a
+    two thirds give the word counts, the others the two curves and the prior
+    under which they tell toxic documents best. Rows with a
     NULL label are left out; of repeated labels the highest counts. Without
     toxic or without clean examples every later score is 0.
     """
@@ -252,36 +258,47 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_
     draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) / float(1 << 20)
     taken = known.withColumn("_draw", draw).where(F.col("_draw") < share)
     # About ``max_documents`` ids: small enough to send everywhere.
-    sample = docs.select("doc_id", "text").join(F.broadcast(taken), "doc_id").select("toxic", "text", "_draw")
+    drawn = docs.select("doc_id", "text").join(F.broadcast(taken), "doc_id").select("toxic", "text", "_draw")
+    path = run_folder(docs.sparkSession, "toxicity_sample")
+    drawn.write.parquet(path)
+    sample = docs.sparkSession.read.schema(drawn.schema).parquet(path)
     for_counts = F.col("_draw") < share * 2 / 3
     counts = np.zeros((4, BUCKETS), np.int32)
     for row in sample.where(for_counts).repartition(4).mapInArrow(_count, "counts binary").collect():  # one row a task
         counts += np.frombuffer(row.counts, np.int32).reshape(4, BUCKETS)
-    model = _model_of(counts)
+    models = [_model_of(counts, prior) for prior in PRIORS]
     rest = sample.where(~for_counts).select("toxic", "text").repartition(8)
 
     def measured(totals: bool) -> np.ndarray:
-        rows = rest.mapInArrow(partial(_best_runs, model=model, totals=totals), "toxic int, words long, value double").collect()
-        return np.array([tuple(r) for r in rows], np.float64).reshape(-1, 3)
+        rows = rest.mapInArrow(partial(_best_runs, models=models, totals=totals), "model long, toxic int, words long, value double").collect()
+        return np.array(sorted(tuple(r) for r in rows), np.float64).reshape(len(models), -1, 4)[:, :, 1:]
 
     runs = measured(False)
-    clean = runs[runs[:, 0] == 0]
-    if len(clean) == 0 or len(clean) == len(runs) or counts[0].sum() == 0:
-        return model
-    # Moments of the Gumbel distribution: standard deviation pi / (scale sqrt 6), mean location + 0.5772 / scale.
-    scale = float(np.pi / (np.sqrt(6) * max(clean[:, 2].std(), 0.1)))
-    location = float((clean[:, 2] - np.log(np.maximum(clean[:, 1], 1)) / scale).mean() - 0.5772 / scale)
-    model = replace(model, scale=scale, location=location)
-    totals = measured(True)
-    slope, intercept = _logistic(np.log1p(totals[:, 2]), totals[:, 0])
-    return replace(model, slope=slope, intercept=intercept)
+    clean = runs[0, :, 0] == 0
+    if clean.sum() in (0, len(clean)) or counts[0].sum() == 0:
+        return models[0]
+    for k, (_, words, best) in enumerate(runs[:, clean].transpose(0, 2, 1)):
+        # Moments of the Gumbel distribution: standard deviation pi / (scale sqrt 6), mean location + 0.5772 / scale.
+        scale = float(np.pi / (np.sqrt(6) * max(best.std(), 0.1)))
+        location = float((best - np.log(np.maximum(words, 1)) / scale).mean() - 0.5772 / scale)
+        models[k] = replace(models[k], scale=scale, location=location)
+    fitted = []
+    for model, (toxic, _, total) in zip(models, measured(True).transpose(0, 2, 1)):
+        slope, intercept = _logistic(np.log1p(total), toxic)
+        margin = (slope * np.log1p(total) + intercept) * np.where(toxic == 1, 1, -1)
+        fitted.append((np.logaddexp(0, -margin).mean(), replace(model, slope=slope, intercept=intercept)))
+    return min(fitted, key=lambda f: f[0])[1]
+
+
+def _scores(model: ToxicityModel, total: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(model.slope * np.log1p(total) + model.intercept, -30, 30)))
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel):
     passage = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("excess", pa.float64())]))
-    for rows, data, offsets in text_blocks(batches):
+    for rows, data, offsets in text_blocks(batches, TEXT_BYTES):
         total, passages = _passages(model, data, offsets)
-        score = 1 / (1 + np.exp(-np.clip(model.slope * np.log1p(total) + model.intercept, -30, 30)))
+        score = _scores(model, total)
         yield pa.RecordBatch.from_arrays(
             [rows.column("doc_id"), pa.array(score), pa.array(passages, passage)], ["doc_id", "score", "passages"]
         )
@@ -301,12 +318,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def toxicity_score(text: Column, model: ToxicityModel) -> Column:
-    """The score of a text column alone, to filter by."""
+def _clean(batches: Iterator[pa.RecordBatch], model: ToxicityModel, reject: float):
+    for rows, data, offsets in text_blocks(batches, TEXT_BYTES):
+        yield rows.filter(pa.array(_scores(model, _passages(model, data, offsets)[0]) < reject))
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        batch = pa.record_batch({"doc_id": np.arange(len(texts)), "text": pa.array(texts, pa.string())})
-        return pd.Series(np.concatenate([b.column("score").to_numpy() for b in _score(iter([batch]), model)]))
 
-    return scored(text)
+def keep_clean(docs: DataFrame, model: ToxicityModel, reject: float = REJECT_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``reject``, with all their columns; NULL and empty texts stay."""
+    return docs.mapInArrow(partial(_clean, model=model, reject=reject), docs.schema)
