@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from carepulse.session import cut_lineage
 
 
-# Order that picks an event's surviving row: latest arrival first, then the
-# row's values, so exact ties on recorded_at resolve the same way in every report.
+# Order that picks an event's surviving row: latest arrival first, of tied rows
+# the one with fewest NULLs, then the row's values, so that exact ties resolve
+# the same way in every report.
 EVENT_TIE_BREAK = ["patient_id", "event_date", "event_type", "session_duration_sec", "device_type"]
 
 
@@ -48,7 +49,8 @@ def latest_events(events: DataFrame, columns: Sequence[str] | None = None) -> Da
     # The shuffled columns are the same for every caller, so several reports
     # in one plan share one exchange.
     carried = list(dict.fromkeys(["event_id", "recorded_at", *EVENT_TIE_BREAK, *keep]))
-    order = [F.col("recorded_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in EVENT_TIE_BREAK]]
+    nulls = sum((F.col(c).isNull().cast("int") for c in EVENT_TIE_BREAK), F.lit(0))
+    order = [F.col("recorded_at").desc_nulls_last(), nulls, *[F.col(c).asc_nulls_last() for c in EVENT_TIE_BREAK]]
     w = Window.partitionBy("event_id").orderBy(*order)
     return (
         events.select(*carried)

@@ -290,48 +290,54 @@ def winsorize(features: DataFrame, recency_cap: int = 180, quantile: float = 0.9
 SCORE_WEIGHTS = (0.40, 0.30, 0.20, 0.10)
 
 
-def engagement_score(features: DataFrame, recency_cap: int = 180, quantile: float = 0.98) -> DataFrame:
-    """Features plus the weighted 0-100 composite ``engagement_score`` (1 decimal, halves to even).
+def _score_inputs() -> dict[str, Column]:
+    return {
+        "ev": F.col("events_90d").cast("double"),
+        "rec": F.col("days_since_last_active").cast("double"),
+        "depth": F.col("distinct_active_days_180d").cast("double"),
+        "breadth": (F.col("messages_180d") + F.col("lab_views")).cast("double"),
+    }
+
+
+def score_statistics(quantile: float = 0.98) -> list[Column]:
+    """The population figures that scores are relative to, for one ``agg`` call."""
+    inputs = _score_inputs()
+    bounds = [f(x).alias(f"_{name}_{end}") for name, x in inputs.items() for f, end in ((F.min, "lo"), (F.max, "hi"))]
+    return [F.percentile(inputs["ev"], quantile).alias("_p98"), *bounds]
+
 
-    All population statistics come from one aggregate: clipping is monotone,
-    so the min and max of a clipped input are the clipped min and max.
+def composite_score(recency_cap: int = 180) -> Column:
+    """The weighted 0-100 composite (1 decimal, halves to even) of a feature row with :func:`score_statistics` beside it.
+
+    Clipping is monotone, so the min and max of a clipped input are the clipped min and max.
     """
-    ev = F.col("events_90d").cast("double")
-    rec = F.col("days_since_last_active").cast("double")
-    depth = F.col("distinct_active_days_180d").cast("double")
-    breadth = (F.col("messages_180d") + F.col("lab_views")).cast("double")
-    cap = F.lit(float(recency_cap))
-    stats = features.agg(
-        F.percentile(ev, quantile).alias("_p98"),
-        F.min(ev).alias("_ev_lo"), F.max(ev).alias("_ev_hi"),
-        F.min(rec).alias("_rec_lo"), F.max(rec).alias("_rec_hi"),
-        F.min(depth).alias("_depth_lo"), F.max(depth).alias("_depth_hi"),
-        F.min(breadth).alias("_breadth_lo"), F.max(breadth).alias("_breadth_hi"),
-    )
-    staged = attach_stats(features, stats)
+    inputs = _score_inputs()
+    caps = {"rec": F.lit(float(recency_cap)), "ev": F.col("_p98")}
 
-    def mm(x: Column, lo: Column, hi: Column) -> Column:
-        return F.when(x.isNull(), F.lit(None).cast("double")).when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
+    def scaled(name: str) -> Column:
+        x, lo, hi = inputs[name], F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        missing = x.isNull()
+        if name in caps:
+            x, lo, hi = (F.least(v, caps[name]) for v in (x, lo, hi))
+        return F.when(missing, F.lit(None).cast("double")).when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
 
-    p98 = F.col("_p98")
-    recency = mm(
-        F.when(rec.isNull(), None).otherwise(F.least(rec, cap)),
-        F.least(F.col("_rec_lo"), cap), F.least(F.col("_rec_hi"), cap),
-    )
-    frequency = mm(
-        F.when(ev.isNull(), None).otherwise(F.least(ev, p98)),
-        F.least(F.col("_ev_lo"), p98), F.least(F.col("_ev_hi"), p98),
-    )
-    depth_mm = mm(depth, F.col("_depth_lo"), F.col("_depth_hi"))
-    breadth_mm = mm(breadth, F.col("_breadth_lo"), F.col("_breadth_hi"))
     w_r, w_f, w_d, w_b = SCORE_WEIGHTS
     raw = F.lit(100.0) * (
-        F.lit(w_r) * (F.lit(1.0) - recency)
-        + F.lit(w_f) * frequency
-        + F.lit(w_d) * depth_mm
-        + F.lit(w_b) * breadth_mm
+        F.lit(w_r) * (F.lit(1.0) - scaled("rec"))
+        + F.lit(w_f) * scaled("ev")
+        + F.lit(w_d) * scaled("depth")
+        + F.lit(w_b) * scaled("breadth")
     )
-    return staged.withColumn("engagement_score", round_half_even(raw, 1)).drop(*[c for c in stats.columns])
+    return round_half_even(raw, 1)
+
+
+def engagement_score(features: DataFrame, recency_cap: int = 180, quantile: float = 0.98) -> DataFrame:
+    """Features plus the weighted 0-100 composite ``engagement_score`` (1 decimal, halves to even).
+
+    All population statistics come from one aggregate.
+    """
+    stats = features.agg(*score_statistics(quantile))
+    return attach_stats(features, stats).withColumn("engagement_score", composite_score(recency_cap)).drop(*stats.columns)
 
 
 def tier_of(score: Column) -> tuple[Column, Column]:

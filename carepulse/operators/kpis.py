@@ -284,20 +284,19 @@ def daily_patient_events(events: DataFrame) -> DataFrame:
     )
 
 
-def campaign_effectiveness(
+def touched_patients(
     responses: DataFrame,
     campaigns: DataFrame,
     events: DataFrame,
     days_before: int = 30,
     days_after: int = 30,
 ) -> DataFrame:
-    """Reach, engagement rate and before/after activity lift per campaign.
+    """Per campaign and touched patient: touches ``k``, ``engaged`` ones, and events ``before`` and ``after``.
 
     A touch is a response row of a known campaign. Before counts the patient's
     events dated ``response_date - days_before`` .. ``response_date - 1``; after
     counts ``response_date`` .. ``response_date + days_after``. Repeat touches of
-    one patient by one campaign pool their windows, and every one of those
-    touches carries the pooled counts. Means are over touches.
+    one patient by one campaign pool their windows.
 
     The band join runs between touches and *daily* event counts, so a patient's
     side of the join is bounded by the number of distinct days, not events.
@@ -321,12 +320,27 @@ def campaign_effectiveness(
         F.coalesce(F.sum(F.when(before, F.col("d.events"))), F.lit(0)).alias("before"),
         F.coalesce(F.sum(F.when(~before, F.col("d.events"))), F.lit(0)).alias("after"),
     )
-    pooled = per_touch.groupBy("campaign_id", "patient_id").agg(
+    return per_touch.groupBy("campaign_id", "patient_id").agg(
         F.count("*").alias("k"),
         F.count_if(F.col("engaged_flag")).alias("engaged"),
         F.sum("before").alias("before"),
         F.sum("after").alias("after"),
     )
+
+
+def campaign_effectiveness(
+    responses: DataFrame,
+    campaigns: DataFrame,
+    events: DataFrame,
+    days_before: int = 30,
+    days_after: int = 30,
+) -> DataFrame:
+    """Reach, engagement rate and before/after activity lift per campaign.
+
+    Means are over touches; every one of a patient's touches carries the counts
+    that :func:`touched_patients` pools.
+    """
+    pooled = touched_patients(responses, campaigns, events, days_before, days_after)
     per_campaign = pooled.groupBy("campaign_id").agg(
         F.count("*").alias("patients_reached"),
         F.sum("engaged").alias("patients_engaged"),

@@ -13,8 +13,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.operators import cleaning, dashboard, features, models
+from carepulse.operators import cleaning, conform, dashboard, features, filter_cube, forecast, models
 from carepulse.functions.calendar import REPORTING_CALENDAR, Calendar
+from carepulse.functions.ranking import unique_rank
 from carepulse.plans import reports
 from carepulse.session import cut_lineage, run_folder
 from carepulse.sources import tables, warehouse
@@ -201,3 +202,70 @@ def dashboard_build(spark: SparkSession, root: str, out: str | None = None) -> D
 def payload_document(payload: DataFrame) -> dict:
     """The dashboard document as a Python dict (it is one small row)."""
     return json.loads(payload.first()["payload"])
+
+
+def dashboard_filter_cube(spark: SparkSession, root: str | Warehouse, out: str | None = None) -> DataFrame:
+    """Write the monthly dashboard figures for every setting of the dashboard's filters, and return them."""
+    path = f"{_out(spark, out, 'filter_cube')}/filter_cube"
+    w = tables.warehouse(spark, root)
+    scored = features.engagement_score(cut_lineage(features.patient_features(w.patients, w.portal_events, w.encounters, w.surveys)))
+    tiers = cut_lineage(features.engagement_tier(scored).select("patient_id", "engagement_score", "engagement_tier"))
+    cube = filter_cube.dashboard_filter_cube(w.patients, tiers, w.portal_events, w.encounters, w.surveys, w.campaign_responses)
+    cube.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def category_conform(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the tables with category columns, each category in one spelling, and return the report of all spellings."""
+    out = _out(spark, out, "category_conform")
+    w, found = Warehouse(spark, root), {}
+    for name, columns in conform.CATEGORY_COLUMNS.items():
+        found[name] = cut_lineage(conform.category_spellings(w.table(name), columns))
+        conform.conform_table(w.table(name), columns, found[name]).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    conform.all_spellings(found).write.mode("overwrite").parquet(f"{out}/category_spellings")
+    return spark.read.parquet(f"{out}/category_spellings")
+
+
+def inactivity_forecast(
+    spark: SparkSession, root: str | Warehouse, out: str | None = None, as_of: dt.date = dt.date(2026, 6, 9)
+) -> DataFrame:
+    """Write the ranked forecast of active patients who will go dark and, where the outcome is known, its AUC; return the forecast."""
+    out = _out(spark, out, "inactivity_forecast")
+    w = tables.warehouse(spark, root)
+    forecast.inactivity_forecast(w.patients, w.portal_events, as_of).write.mode("overwrite").parquet(f"{out}/forecast")
+    ranked = spark.read.parquet(f"{out}/forecast")
+    models.roc_auc(ranked.where("went_dark is not null"), "went_dark", "p_goes_dark").write.mode("overwrite").parquet(f"{out}/auc")
+    return ranked
+
+
+def disengagement_risk_list(spark: SparkSession, root: str | Warehouse, out: str | None = None) -> DataFrame:
+    """Write every eligible patient ranked by the better model's risk, and return the list.
+
+    The model with the higher AUC on the held-out patients is used. ``models``
+    reports both, ``missing_inputs`` the patients that lack an input: they
+    stay in the list, ranked last, with a NULL risk.
+    """
+    out = _out(spark, out, "disengagement_risk")
+    w = tables.warehouse(spark, root)
+    eligible = cut_lineage(models.churn_label(features.patient_features(w.patients, w.portal_events, w.encounters, w.surveys)))
+    wide, names = models.design_wide(eligible)
+    split = cut_lineage(models.stratified_split(eligible))
+    weights = models.class_weights(split)
+    fitted = {
+        "logistic_regression": (*models.fit_logistic(wide, names, split, weights), models.standardized_wide(wide, names, split)),
+        "random_forest": (*models.fit_forest(wide, names, split, weights), wide),
+    }
+    auc = {name: models.roc_auc(test, "disengaged", "p_disengaged").first()["auc"] for name, (_, test, _) in fitted.items()}
+    used = max(auc, key=lambda name: -1.0 if auc[name] is None else auc[name])
+    spark.createDataFrame([(name, value, name == used) for name, value in auc.items()], "model string, auc double, used boolean").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/models")
+    models.null_input_rows(wide, names).select("patient_id").write.mode("overwrite").parquet(f"{out}/missing_inputs")
+    model, _, inputs = fitted[used]
+    risk = models.score_rows(model, inputs, names).select("patient_id", "p_disengaged")
+    listed = eligible.select("patient_id", "disengaged", "days_since_last_active").join(risk, "patient_id", "left")
+    ranked = unique_rank(listed, [F.col("p_disengaged").desc_nulls_last(), F.col("patient_id").asc()], "risk_rank")
+    ranked.select(
+        "patient_id", F.col("risk_rank").cast("int").alias("risk_rank"), "p_disengaged", "disengaged", "days_since_last_active"
+    ).write.mode("overwrite").parquet(f"{out}/risk_list")
+    return spark.read.parquet(f"{out}/risk_list")

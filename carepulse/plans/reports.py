@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from carepulse.operators import approximate, cleaning, dashboard, features, kpis, measures, models, semantic, slicing
+from carepulse.operators import approximate, cleaning, dashboard, features, history, kpis, measures, models, outreach, semantic, slicing
 from carepulse.functions import calendar
 from carepulse.functions.calendar import REPORTING_CALENDAR
 from carepulse.session import cut_lineage
@@ -396,3 +396,26 @@ def department_quarter_measures(spark: SparkSession, root: str | Warehouse) -> D
         "portal_events", w.portal_events, ["portal_events", "active_patients", "avg_session_sec"],
         by=["department_name", "quarter"], patients=w.patients, departments=w.departments,
     )
+
+
+def patient_scores_history(spark: SparkSession, root: str | Warehouse) -> DataFrame:
+    """Engagement score and tier of every enrolled patient at each month's end, beside the tier a month before."""
+    w = warehouse(spark, root)
+    return history.score_history(cut_lineage(history.features_by_date(w.patients, w.portal_events, history.month_ends())))
+
+
+def tier_migration(spark: SparkSession, root: str | Warehouse) -> DataFrame:
+    """Patients who moved from each engagement tier to each other one from month's end to month's end."""
+    return history.tier_migration(patient_scores_history(spark, root), history.month_ends()[0])
+
+
+def campaign_control_lift(spark: SparkSession, root: str | Warehouse) -> DataFrame:
+    """Activity change of the patients a campaign touched, against eligible ones it did not touch."""
+    w = warehouse(spark, root)
+    return outreach.campaign_control_lift(w.campaigns, w.campaign_responses, w.patients, w.portal_events)
+
+
+def channel_effectiveness(spark: SparkSession, root: str | Warehouse) -> DataFrame:
+    """Reach, engagement and activity lift of each single outreach channel."""
+    w = warehouse(spark, root)
+    return outreach.channel_effectiveness(w.campaign_responses, w.campaigns, w.portal_events)

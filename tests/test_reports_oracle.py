@@ -15,6 +15,8 @@ JOB_REPORTS = {
     "engagement_scoring_job": jobs.engagement_scoring_job,
     "extract_read_back": jobs.extract_read_back,
     "kpi_extract_publish": jobs.kpi_extract_publish,
+    "dashboard_filter_cube": jobs.dashboard_filter_cube,
+    "category_conform": jobs.category_conform,
 }
 
 
