@@ -67,6 +67,40 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+class WorkTables:
+    """Tables that one run of a job writes on its way, in a new folder of the shared checkpoint root.
+
+    Later steps read a table instead of recomputing it, also after executors
+    are lost. :meth:`drop` deletes tables that nothing reads any more; it takes
+    only names that this object has saved.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self._folder = run_folder(spark, job)
+        self._saved: dict[str, None] = {}
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and return it as read back."""
+        path = f"{self._folder}/{name}"
+        df.write.parquet(path)
+        self._saved[name] = None
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            del self._saved[name]
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Save the job's result and drop all other tables."""
+        earlier = list(self._saved)
+        result = self.save(df, "result")
+        self.drop(*earlier)
+        return result
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
 
