@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.session import run_folder
+from carepulse.session import WorkTables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,19 +19,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours costs no more than they do. Rounds are written to the shared
     checkpoint folder.
     """
-    spark = links.sparkSession
-    folder = run_folder(spark, "components")
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+    work = WorkTables(links.sparkSession, "components")
 
     def starred(edges: DataFrame) -> DataFrame:
         """Link both ends of each edge (u > v) to the smallest neighbour of u."""
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         return edges.join(least, "u")
 
-    edges = saved(
+    edges = work.save(
         links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "round0"
     )
     state, number = None, 0
@@ -42,7 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Small star: every id links itself and its smaller neighbours to the smallest of them.
         small = starred(large).select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
         number += 1
-        edges = saved(small, f"round{number}")
+        edges = work.save(small, f"round{number}")
+        work.drop(f"round{number - 1}")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from carepulse.llm.blocks import text_blocks
 from carepulse.llm.features import span_hashes, word_spans
-from carepulse.session import run_folder
+from carepulse.session import WorkTables
 
 # Word counts are kept in so many hash buckets: a model of fixed size.
 BUCKETS = 1 << 19
@@ -259,9 +259,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_
     taken = known.withColumn("_draw", draw).where(F.col("_draw") < share)
     # About ``max_documents`` ids: small enough to send everywhere.
     drawn = docs.select("doc_id", "text").join(F.broadcast(taken), "doc_id").select("toxic", "text", "_draw")
-    path = run_folder(docs.sparkSession, "toxicity_sample")
-    drawn.write.parquet(path)
-    sample = docs.sparkSession.read.schema(drawn.schema).parquet(path)
+    work = WorkTables(docs.sparkSession, "toxicity")
+    sample = work.save(drawn, "sample")
     for_counts = F.col("_draw") < share * 2 / 3
     counts = np.zeros((4, BUCKETS), np.int32)
     for row in sample.where(for_counts).repartition(4).mapInArrow(_count, "counts binary").collect():  # one row a task
@@ -276,14 +275,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_
     runs = measured(False)
     clean = runs[0, :, 0] == 0
     if clean.sum() in (0, len(clean)) or counts[0].sum() == 0:
+        work.drop("sample")
         return models[0]
     for k, (_, words, best) in enumerate(runs[:, clean].transpose(0, 2, 1)):
         # Moments of the Gumbel distribution: standard deviation pi / (scale sqrt 6), mean location + 0.5772 / scale.
         scale = float(np.pi / (np.sqrt(6) * max(best.std(), 0.1)))
         location = float((best - np.log(np.maximum(words, 1)) / scale).mean() - 0.5772 / scale)
         models[k] = replace(models[k], scale=scale, location=location)
-    fitted = []
-    for model, (toxic, _, total) in zip(models, measured(True).transpose(0, 2, 1)):
+    fitted, excesses = [], measured(True)
+    work.drop("sample")
+    for model, (toxic, _, total) in zip(models, excesses.transpose(0, 2, 1)):
         slope, intercept = _logistic(np.log1p(total), toxic)
         margin = (slope * np.log1p(total) + intercept) * np.where(toxic == 1, 1, -1)
         fitted.append((np.logaddexp(0, -margin).mean(), replace(model, slope=slope, intercept=intercept)))
