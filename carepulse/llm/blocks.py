@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
+# For work that takes many arrays of a block's size and gains nothing from larger blocks.
+SMALL_BLOCK = 1 << 20
 
 
 def text_blocks(

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.blocks import owners, ranges, segment_sums, text_blocks
+from carepulse.llm.blocks import SMALL_BLOCK, owners, ranges, segment_sums, text_blocks
 from carepulse.llm.features import mixed
 from carepulse.llm.suffixes import common_prefixes, suffix_array
 from carepulse.session import run_folder
@@ -178,7 +178,7 @@ def _merged(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.nda
 def _surroundings(batches: Iterator[pa.RecordBatch], length: int, shards: int):
     """The text around each shared anchor, to its shard; and, without text, what to remove of later copies in the block."""
     marked = (batch.filter(pc.is_valid(batch.column("marks"))) for batch in batches)
-    for rows, data, offsets in text_blocks(marked):
+    for rows, data, offsets in text_blocks(marked, SMALL_BLOCK):
         ids = rows.column("doc_id").to_numpy()
         h, doc, at, least = anchors(data, offsets, length)
         marks = [np.frombuffer(b"".join(x), "<u4") for x in rows.column("marks").to_pylist()]
@@ -254,7 +254,7 @@ def _sort_shard(table: pa.Table, length: int) -> pa.Table:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, whole_characters: bool):
-    for rows, data, offsets in text_blocks(batches):
+    for rows, data, offsets in text_blocks(batches, SMALL_BLOCK):
         sizes = np.diff(offsets)
         spans = rows.column("spans")
         number = pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False)

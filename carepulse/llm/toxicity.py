@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.blocks import text_blocks
+from carepulse.llm.blocks import SMALL_BLOCK, text_blocks
 from carepulse.llm.features import span_hashes, word_spans
 from carepulse.session import WorkTables
 
@@ -38,8 +38,6 @@ DRIFT = 1.0
 PRIORS = (1.0, 2.0, 4.0, 8.0)
 MAX_TRAINING_DOCUMENTS = 20_000
 REJECT_SCORE = 0.7
-# Texts are scored in blocks of about so many bytes.
-TEXT_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -119,7 +117,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _count(batches: Iterator[pa.RecordBatch]):
     """One row for each task: the counts of all buckets in toxic and in other documents."""
     counts = np.zeros((4, BUCKETS), np.int32)
-    for rows, data, offsets in text_blocks(batches):
+    for rows, data, offsets in text_blocks(batches, SMALL_BLOCK):
         toxic = rows.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
         starts, _, whole, stem = _words(data, offsets)
         of_toxic = toxic[np.searchsorted(offsets, starts, side="right") - 1]
@@ -220,7 +218,7 @@ def _passages(model: ToxicityModel, data: np.ndarray, offsets: np.ndarray) -> tu
 
 def _best_runs(batches: Iterator[pa.RecordBatch], models: list[ToxicityModel], totals: bool):
     """For each model and text, the highest run or the total excess."""
-    for rows, data, offsets in text_blocks(batches, TEXT_BYTES):
+    for rows, data, offsets in text_blocks(batches, SMALL_BLOCK):
         starts, _, whole, stem = _words(data, offsets)
         bounds = np.searchsorted(starts, offsets)
         for k, model in enumerate(models):
@@ -297,7 +295,7 @@ def _scores(model: ToxicityModel, total: np.ndarray) -> np.ndarray:
 
 def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel):
     passage = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("excess", pa.float64())]))
-    for rows, data, offsets in text_blocks(batches, TEXT_BYTES):
+    for rows, data, offsets in text_blocks(batches, SMALL_BLOCK):
         total, passages = _passages(model, data, offsets)
         score = _scores(model, total)
         yield pa.RecordBatch.from_arrays(
@@ -320,7 +318,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _clean(batches: Iterator[pa.RecordBatch], model: ToxicityModel, reject: float):
-    for rows, data, offsets in text_blocks(batches, TEXT_BYTES):
+    for rows, data, offsets in text_blocks(batches, SMALL_BLOCK):
         yield rows.filter(pa.array(_scores(model, _passages(model, data, offsets)[0]) < reject))
 
 
