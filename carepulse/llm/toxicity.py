@@ -11,6 +11,7 @@ fitted to clean documents; a document's runs count by how far they exceed it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache, partial
@@ -124,17 +125,19 @@ def _count(batches: Iterator[pa.RecordBatch]):
         for k, buckets in ((0, whole), (2, stem)):
             counts[k] += np.bincount(buckets[of_toxic], minlength=BUCKETS).astype(np.int32)
             counts[k + 1] += np.bincount(buckets[~of_toxic], minlength=BUCKETS).astype(np.int32)
-    yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
+    yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(counts.tobytes(), 1)], pa.binary())], ["counts"])
 
 
-def _model_of(counts: np.ndarray, prior: float) -> ToxicityModel:
-    toxic, other, toxic_stems, other_stems = counts.astype(np.float64)
-    overall = (toxic.sum() + 1) / (toxic.sum() + other.sum() + 2)
-    stem_rate = (toxic_stems + prior * overall) / (toxic_stems + other_stems + prior)
-    as_float = np.float32
-    return ToxicityModel(
-        toxic.astype(as_float), (toxic + other).astype(as_float), stem_rate.astype(as_float), float(np.log(overall / (1 - overall))), prior
-    )
+def _models_of(counts: np.ndarray) -> list[ToxicityModel]:
+    """One model for each of the priors; they share the counts."""
+    toxic, other, toxic_stems, other_stems = counts.astype(np.float32)
+    n_toxic, n_all = int(counts[0].sum(dtype=np.int64)), int(counts[:2].sum(dtype=np.int64))
+    overall = (n_toxic + 1) / (n_all + 2)
+    seen, stems = toxic + other, toxic_stems + other_stems
+    return [
+        ToxicityModel(toxic, seen, (toxic_stems + np.float32(p * overall)) / (stems + np.float32(p)), float(np.log(overall / (1 - overall))), p)
+        for p in PRIORS
+    ]
 
 
 def word_scores(model: ToxicityModel, whole: np.ndarray, stem: np.ndarray) -> np.ndarray:
@@ -262,8 +265,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_
     for_counts = F.col("_draw") < share * 2 / 3
     counts = np.zeros((4, BUCKETS), np.int32)
     for row in sample.where(for_counts).repartition(4).mapInArrow(_count, "counts binary").collect():  # one row a task
-        counts += np.frombuffer(row.counts, np.int32).reshape(4, BUCKETS)
-    models = [_model_of(counts, prior) for prior in PRIORS]
+        counts += np.frombuffer(zlib.decompress(row.counts), np.int32).reshape(4, BUCKETS)
+    models = _models_of(counts)
     rest = sample.where(~for_counts).select("toxic", "text").repartition(8)
 
     def measured(totals: bool) -> np.ndarray:
