@@ -29,6 +29,8 @@ from carepulse.llm.blocks import text_blocks
 from carepulse.llm.tokens import encoder
 from carepulse.session import run_folder
 
+# Workers keep their distinct pieces of text between stages; fewer leave more memory to the others.
+REMEMBERED = 200_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length int, ids_crc32 long, task int, nth long"
 ROUNDS = 700
 # How fast a length gets cheaper as its demand is met.
@@ -148,7 +150,7 @@ def _cut(batches: Iterator[pa.RecordBatch], path: str, end_id: int, capacity: in
     task = TaskContext.get().partitionId()
     seen = np.zeros(capacity + 1, np.int64)
     for rows, data, offsets in text_blocks(batches):
-        ids, bounds = encoder(path).encode(data, offsets)
+        ids, bounds = encoder(path, REMEMBERED).encode(data, offsets)
         ids = np.insert(ids, bounds[1:], np.uint32(end_id))
         bounds = bounds + np.arange(len(bounds))
         sizes = np.diff(bounds)

@@ -42,13 +42,13 @@ def tokenizer_path(path: str | None = None) -> str:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> "PieceEncoder":
-    return PieceEncoder(path)
+def _encoder(path: str, remembered: int) -> "PieceEncoder":
+    return PieceEncoder(path, remembered)
 
 
-def encoder(path: str) -> "PieceEncoder":
+def encoder(path: str, remembered: int = REMEMBERED_PIECES) -> "PieceEncoder":
     """The encoder for a file, kept with its remembered pieces between the tasks of a Python worker."""
-    return _encoder(path)
+    return _encoder(path, remembered)
 
 
 def cut_points(data: np.ndarray) -> np.ndarray:
@@ -71,7 +71,7 @@ def cut_points(data: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task for each core
         from tokenizers import Tokenizer
 
@@ -79,6 +79,7 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.remembered = remembered
 
     def _ids(self, piece: bytes) -> list[int]:
         text = piece.decode("utf-8")
@@ -109,7 +110,7 @@ class PieceEncoder:
             pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
         ).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED_PIECES:
+        if len(self.known) > self.remembered:
             self.known.clear()
         self._learn([p for p in distinct if p not in self.known])
         own = [self.known[p] for p in distinct]
