@@ -6,8 +6,10 @@ as few sequences as possible, each filled by a pattern of lengths. Its linear
 program has a variable for every pattern, so patterns are generated by
 multiplicative weights: lengths that patterns found so far cover too little
 gain price, and a knapsack dynamic program finds the pattern of highest total
-price. Patterns are rounded to whole numbers of copies; what is left over is
-packed by best fit, again on counts of equal lengths. Only the histogram and
+price. Their average solves the program in fractions. It is rounded down to
+whole numbers of copies, and what is left over is packed by best fit, again on
+counts of equal lengths. Should best fit alone need fewer sequences, its
+patterns are used. Only the histogram and
 the finished patterns pass through the driver; pieces get their places in
 parallel from their rank among the pieces of equal length.
 """
@@ -33,12 +35,10 @@ from carepulse.session import run_folder
 REMEMBERED = 200_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length int, ids_crc32 long, task int, nth long"
 ROUNDS = 700
-# How fast a length gets cheaper as its demand is met.
+# How fast a length gets cheaper as its demand is covered.
 RATE = 0.3
-# How much dearer long pieces are for their length: they fit fewer places, so they go first.
-LONGER = 1.0
-# Patterns are taken as long as they fill this share of a sequence.
-FULL = 0.998
+# How much dearer long pieces are for their length: they fit fewer places, so short ones are left for the gaps.
+LONGER = 0.3
 
 
 def best_pattern(price: np.ndarray, capacity: int) -> np.ndarray:
@@ -62,39 +62,38 @@ def best_pattern(price: np.ndarray, capacity: int) -> np.ndarray:
     return np.array(taken, np.int64)
 
 
-def priced_patterns(
-    counts: np.ndarray, capacity: int, rounds: int = ROUNDS, rate: float = RATE
-) -> tuple[list[tuple[np.ndarray, int]], np.ndarray]:
-    """Patterns with their whole numbers of copies, and the counts that they leave.
+def fractional_solution(counts: np.ndarray, capacity: int, rounds: int = ROUNDS, rate: float = RATE) -> list[tuple[np.ndarray, float]]:
+    """Patterns with their fractional numbers of copies: the configuration linear program by multiplicative weights.
 
-    A length's price starts near its share of the capacity, a feasible dual
-    solution of the linear program, and is multiplied by ``exp(-rate *
-    covered)`` as its demand is met. Each round gives the pattern of highest
-    price an equal part of the sequences, or as many as its lengths allow.
+    Every round finds the pattern of highest total price and gives it an equal
+    part of the sequences that the tokens fill. A length's price falls by
+    ``exp(-rate * share)`` with the share of its demand that patterns have
+    covered so far; demands stay whole throughout. The average over all rounds
+    is the solution.
     """
-    left = counts.astype(np.int64).copy()
     lengths = np.arange(capacity + 1)
-    base = lengths * (1 + LONGER * lengths / capacity)
-    most = capacity // np.maximum(lengths, 1)
-    share = max(1, int((left * lengths).sum()) // capacity // rounds)
-    waiting = np.zeros(capacity + 1, bool)
+    base = np.where(counts > 0, lengths * (1 + LONGER * lengths / capacity), 0.0)
+    part = float((counts * lengths).sum()) / capacity / rounds
+    covered = np.zeros(capacity + 1)
+    copies: dict[tuple[int, ...], float] = defaultdict(float)
+    for _ in range(rounds if part else 0):
+        pattern = best_pattern(base * np.exp(-rate * covered), capacity)
+        covered += np.bincount(pattern, minlength=capacity + 1) * part / np.maximum(counts, 1)
+        copies[tuple(pattern.tolist())] += part
+    return [(np.array(pattern, np.int64), n) for pattern, n in copies.items()]
+
+
+def rounded_patterns(counts: np.ndarray, capacity: int) -> tuple[list[tuple[np.ndarray, int]], np.ndarray]:
+    """The fractional solution rounded down to whole copies that the counts allow, and the counts that it leaves."""
+    left = counts.astype(np.int64).copy()
     chosen = []
-    for _ in range(rounds * 2):
-        usable = (left >= most) & ~waiting
-        usable[0] = False
-        if not usable.any():
-            break
-        covered = 1 - left / np.maximum(counts, 1)
-        pattern = best_pattern(np.where(usable, base * np.exp(-rate * covered), 0.0), capacity)
-        if pattern.sum() < FULL * capacity:
-            # The gap is for a rarer short length to fill, so its longest piece waits for the best fit.
-            waiting[pattern.max()] = True
-            continue
+    for pattern, copies in sorted(fractional_solution(counts, capacity), key=lambda found: -found[1]):
         used = np.bincount(pattern, minlength=capacity + 1)
         parts = used > 0
-        copies = min(share, int((left[parts] // used[parts]).min()))
-        chosen.append((pattern, copies))
-        left -= used * copies
+        whole = min(int(copies), int((left[parts] // used[parts]).min()))
+        if whole:
+            chosen.append((pattern, whole))
+            left -= used * whole
     return chosen, left
 
 
@@ -125,6 +124,13 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     return [(np.array(key, np.int64), copies) for group in rooms.values() for key, copies in group.items()]
 
 
+def chosen_patterns(counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+    """Patterns and their copies that hold all pieces, in no more sequences than best fit needs."""
+    rounded, left = rounded_patterns(counts, capacity)
+    solutions = [[*rounded, *best_fit(left, capacity)], best_fit(counts, capacity)]
+    return min(solutions, key=lambda patterns: sum(copies for _, copies in patterns))
+
+
 def plan_sequences(counts: np.ndarray, capacity: int) -> dict[str, np.ndarray]:
     """Where the pieces of each length go.
 
@@ -132,10 +138,9 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> dict[str, np.ndarray]:
     length: they go to consecutive sequences from ``sequence`` on, all at
     ``offset``. Entries are sorted by length and first rank.
     """
-    priced, left = priced_patterns(counts, capacity)
     entries, sequence = [], 0
     rank = np.zeros(capacity + 1, np.int64)
-    for pattern, copies in [*priced, *best_fit(left, capacity)]:
+    for pattern, copies in chosen_patterns(counts, capacity):
         offset = 0
         for length in pattern.tolist():
             entries.append((length, int(rank[length]), sequence, offset))

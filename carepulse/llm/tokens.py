@@ -10,6 +10,7 @@ put together again. The result equals encoding each whole text.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -76,7 +77,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(sorted(added, key=len, reverse=True)) or b"(?!)")
         self.merges = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
         self.remembered = remembered
@@ -105,6 +107,12 @@ class PieceEncoder:
         marks = np.zeros(len(data) + 1, bool)
         marks[cut_points(data)] = True
         marks[offsets] = True
+        for found in self.added.finditer(np.ascontiguousarray(data)):
+            start, end = found.span()
+            if np.searchsorted(offsets, end, side="left") == np.searchsorted(offsets, start, side="right"):
+                # Added tokens such as <|endoftext|> are one piece; the texts around them are split by themselves.
+                marks[start + 1 : end] = False
+                marks[[start, end]] = True
         starts = np.flatnonzero(marks)
         pieces = pa.BinaryArray.from_buffers(
             pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]

@@ -20,7 +20,6 @@ from tests.llm.conftest import ODD_TEXTS
 @pytest.fixture(scope="module")
 def whole():
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -72,16 +71,24 @@ def test_packing_no_documents(documents):
     assert packing.pack_sequences(documents([]), tokenizer_path()).count() == 0
 
 
-@pytest.mark.parametrize("pieces", [50, 5_000, 500_000])
-def test_sequences_are_nearly_full(pieces):
+@pytest.mark.parametrize("pieces", [50, 5_000, 50_000, 500_000])
+def test_packing_needs_no_more_sequences_than_best_fit(pieces):
     counts = np.bincount(np.random.default_rng(3).integers(1, 1025, pieces), minlength=1025)
-    plan = packing.plan_sequences(counts, 1024)
-    priced, left = packing.priced_patterns(counts, 1024)
-    used = sum(copies for _, copies in [*priced, *packing.best_fit(left, 1024)])
+    patterns = packing.chosen_patterns(counts, 1024)
+    held = sum(np.bincount(pattern, minlength=1025) * copies for pattern, copies in patterns)
+    assert (held == counts).all() and all(pattern.sum() <= 1024 for pattern, _ in patterns)
+    used = sum(copies for _, copies in patterns)
+    assert used <= sum(copies for _, copies in packing.best_fit(counts, 1024))
     # No two pieces over half a sequence share one, and no sequence holds more than it can.
-    least = max((counts * np.arange(1025)).sum() / 1024, counts[513:].sum())
-    assert used <= 1.02 * least + 2
-    assert len(plan["length"]) > 0
+    assert used <= 1.005 * max((counts * np.arange(1025)).sum() / 1024, counts[513:].sum()) + 2
+
+
+def test_fractional_solution_covers_most_of_each_common_length():
+    counts = np.bincount(np.random.default_rng(5).integers(100, 400, 200_000), minlength=1025)
+    covered = sum(np.bincount(pattern, minlength=1025) * copies for pattern, copies in packing.fractional_solution(counts, 1024))
+    assert np.minimum(covered, counts).sum() > 0.7 * counts.sum()
+    rounded, left = packing.rounded_patterns(counts, 1024)
+    assert rounded and (left >= 0).all()
 
 
 def test_unigram_counts_equal_a_full_search(odd_documents):
