@@ -1,4 +1,4 @@
-"""Document fingerprints as Merkle trees over sections, paragraphs and groups of words.
+"""Document fingerprints as Merkle trees over sections, paragraphs and short stretches of text.
 
 Equal texts have equal roots. Where two texts differ, so do the hashes on the
 branch to the edit and no others, so comparing trees from the root down finds
@@ -6,8 +6,9 @@ what was edited without the texts.
 
 A fingerprint is one string: the root, a colon, and the hashes of the lowest
 level, with ``;`` between sections (parted by blank lines) and ``,`` between
-paragraphs (lines). A leaf is a group of up to eight words of a paragraph, so
-an edit in a long paragraph does not hide what stayed.
+paragraphs (lines). A leaf is a stretch of a paragraph. Where it ends depends
+only on the characters there, so after an edit, an insertion too, the next
+leaves are the same as before, with or without spaces between words.
 """
 
 from __future__ import annotations
@@ -16,17 +17,33 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to eight words with the white space around them; every character is in one group.
-WORD_GROUPS = r"\s*+(?:\S++\s*+){1,8}+|\s++"
+# A leaf ends behind a word that ends in one of these characters, about every seventh word in European languages
+# (the last two are Cyrillic).
+LAST_LETTERS = "dDyYlL0\u041e\u043e"
+# Scripts written without spaces: a leaf also ends behind about one in sixteen of their characters, taken at equal steps.
+UNSPACED = [(0x0E00, 0x0EFF, 1), (0x1000, 0x109F, 1), (0x1780, 0x17FF, 1), (0x3040, 0x30FF, 1), (0x3400, 0x9FFF, 64)]
+# No leaf is longer, in characters.
+LONGEST_LEAF = 240
+
+
+def _leaf_pattern() -> str:
+    """A regular expression whose successive matches are the leaves of a paragraph and hold each of its characters once."""
+    ends = "".join(
+        rf"\x{{{start:x}}}-\x{{{start + step - 1:x}}}" for low, high, step in UNSPACED for start in range(low + 5 * step, high, 16 * step)
+    )
+    return rf"(?s).{{1,{LONGEST_LEAF}}}?(?:(?<=[{LAST_LETTERS}])(?=[^\p{{L}}\p{{N}}])|(?<=[{ends}])|\z)|.{{1,{LONGEST_LEAF}}}"
+
+
+LEAF = _leaf_pattern()
 LEAF_DIGITS = 8
 
 
 def branches(text: Column) -> Column:
-    """For each section an array of paragraphs, each the joined hashes of its groups of words."""
+    """For each section an array of paragraphs, each the joined hashes of its leaves."""
 
     def paragraph(line: Column) -> Column:
-        groups = F.regexp_extract_all(line, F.lit(WORD_GROUPS), F.lit(0))
-        return F.array_join(F.transform(groups, lambda g: F.substring(F.md5(g), 1, LEAF_DIGITS)), "")
+        stretches = F.regexp_extract_all(line, F.lit(LEAF), F.lit(0))
+        return F.array_join(F.transform(stretches, lambda g: F.substring(F.md5(g), 1, LEAF_DIGITS)), "")
 
     sections = F.split(F.coalesce(text, F.lit("")), r"\n[^\S\n]*\n")
     return F.transform(sections, lambda s: F.transform(F.split(s, "\n"), paragraph))
@@ -94,6 +111,6 @@ def with_next_text(docs: DataFrame, ranges: int) -> DataFrame:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Every text's ``fingerprint``: ``doc_id``, ``n_chars``, ``fingerprint``. NULL texts count as empty ones."""
+    """Every text's ``fingerprint``: ``doc_id``, ``n_chars``, ``fingerprint``. NULL texts count as empty ones; repeated rows each get theirs."""
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", F.char_length(text).cast("long").alias("n_chars"), fingerprint(branches(text)).alias("fingerprint"))
