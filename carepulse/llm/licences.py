@@ -10,6 +10,7 @@ in full or as a one-line notice.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +23,17 @@ EQUIVALENT_SPELLINGS = {
     "authorisation": "authorization", "favour": "favor", "judgement": "judgment", "whilst": "while",
     "noninfringement": "non infringement", "https": "http",
 }
-# Longer than any one-line notice, so ordinary paragraphs need no digest.
-LONGEST_NOTICE = 400
-NOTICE_WORDS = r"(?i)licen[cs]e|public domain|\bcc0\b"
+# Lines that state who holds the copyright: they name a year, a sign, a placeholder or a holder in capitals.
+# Wrapped text can also begin a line with "copyright", as in "copyright notice and this permission notice"; that stays.
+COPYRIGHT_LINES = (
+    r"(?m)^[^\w\n]*(?:(?i:copyright)\b(?=[^\n]*(?:\b[12]\d{3}\b|\([cC]\)|©|<|\[|\{))|Copyright\s+(?:by\s+)?\p{Lu}\w*\p{Ll}|\([cC]\)\s|©)[^\n]*$"
+    r"|^[^\w\n]*(?i:all rights reserved)[^\w\n]*$"
+)
 
 
 def canonical(text: Column) -> Column:
     """Lower-case words of a text with one spelling each, without copyright lines."""
-    lines = F.regexp_replace(text, r"(?im)^[^\w\n]*(copyright\b|\(c\)\s|©)[^\n]*$|^[^\w\n]*all rights reserved[^\w\n]*$", " ")
+    lines = F.regexp_replace(text, COPYRIGHT_LINES, " ")
     words = F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", " ")
     pattern = r"\b(" + "|".join(EQUIVALENT_SPELLINGS) + r")\b"
     plain = words
@@ -75,6 +79,24 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "licence string, kind string, text string")
 
 
+def telling_words(canonical_texts: list[str]) -> str:
+    """A regular expression that each of the texts matches in any spelling, of as few words as a greedy choice finds.
+
+    Lines without a match equal none of the texts, so they need no digest.
+    """
+    spellings: dict[str, list[str]] = {}
+    for spelling, common in EQUIVALENT_SPELLINGS.items():
+        for word in common.split():
+            spellings.setdefault(word, []).append(spelling)
+    left, chosen = [set(text.split()) for text in canonical_texts], []
+    while left:
+        counts = Counter(word for words in left for word in words)
+        best = min(counts, key=lambda word: (-counts[word], -len(word), word))
+        chosen += [best, *spellings.get(best, [])]
+        left = [words for words in left if best not in words]
+    return r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(chosen) + r")(?![\p{L}\p{N}])" if chosen else r"(?!)"
+
+
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Look up every document: ``doc_id``, ``digest``, ``licence`` and ``notices``.
 
@@ -88,9 +110,8 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     table = canon.groupBy(F.sha2("canonical", 256).alias("digest")).agg(F.min("licence").alias("licence"))
     # The known licences are a list kept with the package, at most some thousands of rows.
     by_digest = F.create_map(*[F.lit(x) for row in table.collect() for x in row]) if table.take(1) else F.lit(None)
-    lines = F.filter(
-        F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: (F.length(line) <= LONGEST_NOTICE) & line.rlike(NOTICE_WORDS)
-    )
+    telling = telling_words([row.canonical for row in canon.distinct().collect()])
+    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(telling))
     found = F.transform(lines, lambda line: by_digest[F.sha2(canonical(line), 256)])
     return (
         docs.select("doc_id", canonical(F.col("text")).alias("canonical"), F.array_sort(F.array_distinct(F.array_compact(found))).alias("notices"))
