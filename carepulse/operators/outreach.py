@@ -111,3 +111,37 @@ def channel_effectiveness(responses: DataFrame, campaigns: DataFrame, events: Da
         safe_ratio(F.col("campaign_engaged"), F.col("campaign_touches")).alias("engagement_rate"),
         round_ratio(F.col("lift"), F.col("campaign_touches"), 2).alias("avg_engagement_lift"),
     )
+
+
+def campaign_lift_by_segment(responses: DataFrame, campaigns: DataFrame, patients: DataFrame, events: DataFrame) -> DataFrame:
+    """Before/after activity lift of each campaign by the patient attributes that campaigns select by.
+
+    ``is_target`` tells whether the campaign selects by that attribute. Unknown
+    patients and NULL attributes form a group of their own, so that the groups
+    of an attribute add up to the campaign.
+    """
+    segment = F.col("target_segment")
+    attributes = {
+        "chronic_condition": (F.col("chronic_condition_flag").cast("string"), segment == SEGMENT_CHRONIC),
+        "age_65_plus": ((F.col("age") >= 65).cast("string"), segment == SEGMENT_SENIOR),
+        "insurance_type": (F.col("insurance_type"), segment == SEGMENT_COVERAGE),
+        "department": (F.col("primary_department_id"), F.col("target_department_id").isNotNull()),
+    }
+    groups = F.array(*[
+        F.struct(F.lit(name).alias("attribute"), value.alias("attribute_value"), F.coalesce(selects, F.lit(False)).alias("is_target"))
+        for name, (value, selects) in attributes.items()
+    ])
+    known = patients.select("patient_id", "chronic_condition_flag", "age", "insurance_type", "primary_department_id")
+    touched = touched_patients(responses, campaigns, events).join(known, "patient_id", "left")
+    sums = touched.join(campaigns.select("campaign_id", "target_segment", "target_department_id"), "campaign_id").select(
+        "campaign_id", "k", "engaged", "before", "after", F.inline(groups)
+    ).groupBy("campaign_id", "attribute", "attribute_value", "is_target").agg(
+        F.count("*").alias("patients_reached"), F.sum("engaged").alias("patients_engaged"), F.sum("k").alias("touches"),
+        F.sum(F.col("k") * F.col("before")).alias("before"), F.sum(F.col("k") * F.col("after")).alias("after"),
+    )
+    return sums.select(
+        "campaign_id", "attribute", "attribute_value", "is_target", "patients_reached", "patients_engaged",
+        round_ratio(F.col("before"), F.col("touches"), 2).alias("avg_events_30d_before"),
+        round_ratio(F.col("after"), F.col("touches"), 2).alias("avg_events_30d_after"),
+        round_ratio(F.col("after") - F.col("before"), F.col("touches"), 2).alias("avg_engagement_lift"),
+    )

@@ -13,7 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.operators import cleaning, conform, dashboard, features, filter_cube, forecast, models
+from carepulse.operators import catalog, cleaning, conform, dashboard, features, filter_cube, forecast, history, journeys, models, publication
 from carepulse.functions.calendar import REPORTING_CALENDAR, Calendar
 from carepulse.functions.ranking import unique_rank
 from carepulse.plans import reports
@@ -269,3 +269,58 @@ def disengagement_risk_list(spark: SparkSession, root: str | Warehouse, out: str
         "patient_id", F.col("risk_rank").cast("int").alias("risk_rank"), "p_disengaged", "disengaged", "days_since_last_active"
     ).write.mode("overwrite").parquet(f"{out}/risk_list")
     return spark.read.parquet(f"{out}/risk_list")
+
+
+def dormancy_returns(spark: SparkSession, root: str | Warehouse, out: str | None = None, as_of: dt.date = REPORTING_CALENDAR.end) -> DataFrame:
+    """Write every silent spell of enrolled patients and, per campaign, who was touched in one and came back; return the spells."""
+    out = _out(spark, out, "dormancy_returns")
+    w = tables.warehouse(spark, root)
+    spells = cut_lineage(journeys.silent_spells(w.patients, w.portal_events, as_of))
+    touches = cut_lineage(journeys.touches_in_silence(spells, w.campaign_responses, w.campaigns, as_of))
+    journeys.returns_by_campaign(touches).write.mode("overwrite").parquet(f"{out}/campaign_returns")
+    journeys.dormancy_returns(spells, touches).write.mode("overwrite").parquet(f"{out}/silent_spells")
+    return spark.read.parquet(f"{out}/silent_spells")
+
+
+def visit_satisfaction(spark: SparkSession, root: str | Warehouse, out: str | None = None, days: int = 30) -> DataFrame:
+    """Write each survey with the visit it followed and the number without one; return satisfaction by department, provider and type."""
+    out = _out(spark, out, "visit_satisfaction")
+    w = tables.warehouse(spark, root)
+    journeys.surveys_with_visits(w.surveys, w.encounters, days).write.mode("overwrite").parquet(f"{out}/survey_visits")
+    traced = spark.read.parquet(f"{out}/survey_visits")
+    traced.agg(F.count("*").alias("surveys"), F.count_if(F.col("encounter_id").isNull()).alias("without_visit")).write.mode("overwrite").parquet(
+        f"{out}/coverage"
+    )
+    return journeys.visit_satisfaction(traced)
+
+
+def telehealth_effect(spark: SparkSession, root: str | Warehouse, out: str | None = None) -> DataFrame:
+    """Write the monthly effect of a first telehealth visit on portal use, and its mean weighted by adopters; return the months."""
+    out = _out(spark, out, "telehealth_effect")
+    w = tables.warehouse(spark, root)
+    journeys.telehealth_effect(w.patients, w.encounters, w.portal_events).write.mode("overwrite").parquet(f"{out}/months")
+    months = spark.read.parquet(f"{out}/months")
+    weighted = months.where("net_effect is not null").agg(
+        F.sum("adopters").alias("adopters"), F.try_divide(F.sum(F.col("net_effect") * F.col("adopters")), F.sum("adopters")).alias("net_effect")
+    )
+    weighted.write.mode("overwrite").parquet(f"{out}/overall")
+    return months
+
+
+def published_figures_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each month's portal figures as they stood at every month's end, and return them."""
+    path = f"{_out(spark, out, 'published_figures')}/history"
+    # Raw events: earlier publications knew rows that were replaced later.
+    events = Warehouse(spark, root).portal_events
+    publication.published_figures_history(events, history.month_ends()).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def measure_catalog(spark: SparkSession, root: str | Warehouse, out: str | None = None) -> DataFrame:
+    """Write every monthly measure by every attribute that filters it as one long table, and return it."""
+    path = f"{_out(spark, out, 'measure_catalog')}/measures"
+    w = tables.warehouse(spark, root)
+    catalog.measure_catalog(
+        w.patients, w.providers, w.departments, w.campaigns, w.portal_events, w.encounters, w.surveys, w.campaign_responses
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -419,3 +419,9 @@ def channel_effectiveness(spark: SparkSession, root: str | Warehouse) -> DataFra
     """Reach, engagement and activity lift of each single outreach channel."""
     w = warehouse(spark, root)
     return outreach.channel_effectiveness(w.campaign_responses, w.campaigns, w.portal_events)
+
+
+def campaign_lift_by_segment(spark: SparkSession, root: str | Warehouse) -> DataFrame:
+    """Before/after activity lift of each campaign by the patient attributes that campaigns select by."""
+    w = warehouse(spark, root)
+    return outreach.campaign_lift_by_segment(w.campaign_responses, w.campaigns, w.patients, w.portal_events)

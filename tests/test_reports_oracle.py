@@ -17,6 +17,11 @@ JOB_REPORTS = {
     "kpi_extract_publish": jobs.kpi_extract_publish,
     "dashboard_filter_cube": jobs.dashboard_filter_cube,
     "category_conform": jobs.category_conform,
+    "dormancy_returns": jobs.dormancy_returns,
+    "visit_satisfaction": jobs.visit_satisfaction,
+    "telehealth_effect": jobs.telehealth_effect,
+    "published_figures_history": jobs.published_figures_history,
+    "measure_catalog": jobs.measure_catalog,
 }
 
 
