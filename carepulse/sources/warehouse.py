@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,14 +58,20 @@ def csv_ingest(spark: SparkSession, path: str, table: str, trim_text: bool = Fal
     """Read one source table's headed CSV export with its declared schema.
 
     Columns are found by their names in the header, in any order; further
-    columns are ignored and a missing one is an error. Quoted text may hold
-    commas, doubled quotes and line breaks.
+    columns are ignored and a missing one is an error. All part files of a
+    folder must have the same header, else reading them fails. Quoted text may
+    hold commas, doubled quotes and line breaks. Files without such line breaks
+    are read in splits, so one large file is shared by many tasks.
     """
     schema = SOURCE_SCHEMAS[table]
+    # A line break inside quotes leaves an odd number of quotes on its line.
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     raw = (
         spark.read.options(**CSV_QUOTING)
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", broken_lines)
+        .option("enforceSchema", False)
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
@@ -194,17 +201,21 @@ def integrity_audit(tables: Callable[[str], DataFrame], cal: Calendar = REPORTIN
         if table in calendar_columns:
             entries.append(entry(table, "foreign_key", calendar_columns[table], F.col("cal")))
         parts.append(tables(table).agg(*aggs).select(F.inline(F.array(*entries))))
-    for child, column, parent, key in FOREIGN_KEYS:
-        values = tables(child).where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
-            F.count("*").alias("_n")
-        )
-        orphans = values.join(tables(parent).select(F.col(key).alias("_v")), "_v", "left_anti")
-        violations = entry(child, "foreign_key", column, F.col("n"))
-        parts.append(orphans.agg(F.sum("_n").alias("n")).select(F.inline(F.array(violations))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values: list[DataFrame] = []
+    for child in dict.fromkeys(child for child, *_ in FOREIGN_KEYS):
+        # One pass per child table counts the values of all its foreign keys.
+        links = [F.struct(F.lit(child).alias("child"), F.lit(column).alias("column"), F.lit(parent).alias("parent"), F.col(column).alias("value"))
+                 for table, column, parent, _ in FOREIGN_KEYS if table == child]
+        found = tables(child).select(F.inline(F.array(*links))).where("value is not null")
+        values.append(found.groupBy("child", "column", "parent", "value").agg(F.count("*").alias("n")))
+    parents = dict.fromkeys((parent, key) for _, _, parent, key in FOREIGN_KEYS)
+    keys = [tables(parent).select(F.lit(parent).alias("parent"), F.col(key).alias("value")) for parent, key in parents]
+    orphans = reduce(DataFrame.unionByName, values).join(reduce(DataFrame.unionByName, keys), ["parent", "value"], "left_anti")
+    sums = [F.sum(F.when((F.col("child") == child) & (F.col("column") == column), F.col("n"))).alias(f"{child}_{column}")
+            for child, column, *_ in FOREIGN_KEYS]
+    entries = [entry(child, "foreign_key", column, F.col(f"{child}_{column}")) for child, column, *_ in FOREIGN_KEYS]
+    parts.append(orphans.agg(*sums).select(F.inline(F.array(*entries))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Extract names of the eight KPI reports, in publishing order.

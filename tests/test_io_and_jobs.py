@@ -172,3 +172,34 @@ def test_date_partitioned_facts_prune_and_report_the_same(spark, sf0001):
     for name in ("executive_summary", "noshow_telehealth", "trailing_activity"):
         got = getattr(reports, name)(spark, f"{base}/wh").collect()
         assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, getattr(reports, name)(spark, sf0001).collect()), key=repr)
+
+
+def write_files(folder, files):
+    os.makedirs(folder)
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", newline="") as out:
+            out.write(text)
+    return folder
+
+
+def test_part_files_with_other_headers_are_refused(spark, work_dir):
+    head = "department_id,department_name,region_hub\n"
+    same = write_files(f"{work_dir}/same_headers", {"a.csv": head + "D1,Heart,North\n", "b.csv": head + "D2,Skin,\n"})
+    assert {tuple(r) for r in warehouse.csv_ingest(spark, same, "departments").collect()} == {("D1", "Heart", "North"), ("D2", "Skin", None)}
+    mixed = write_files(f"{work_dir}/mixed_headers", {"a.csv": head + "D1,Heart,North\n", "b.csv": "department_name,department_id,region_hub\nSkin,D2,\n"})
+    with pytest.raises(Exception, match="(?i)header"):
+        warehouse.csv_ingest(spark, mixed, "departments").collect()
+
+
+def test_large_csv_files_are_read_in_splits_unless_text_holds_line_breaks(spark, work_dir):
+    head = "department_id,department_name,region_hub\n"
+    rows = "".join(f'D{i},"Ward ""{i}"", east",North\n' for i in range(20_000))
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        plain = warehouse.csv_ingest(spark, write_files(f"{work_dir}/plain_lines", {"a.csv": head + rows}), "departments")
+        assert plain.rdd.getNumPartitions() > 1 and plain.count() == plain.distinct().count() == 20_000
+        broken = warehouse.csv_ingest(spark, write_files(f"{work_dir}/broken_lines", {"a.csv": head + 'D0,"Two\nlines",\n' + rows[20:]}), "departments")
+        assert broken.where("department_id = 'D0'").first().department_name == "Two\nlines"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
