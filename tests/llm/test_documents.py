@@ -109,6 +109,30 @@ def test_similar_pairs_among_pages_with_much_text_in_common_are_found(documents)
     assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_pages_that_quote_each_other_are_not_compared(documents, monkeypatch):
+    compared, confirm = [], near_duplicates.confirm_pairs
+    texts = [" ".join([*(f"q{i // 3}x{k}" for k in range(25)), *(f"p{i}x{k}" for k in range(75))]) for i in range(12_000)]
+
+    def counted(texts, pairs, percent, width):
+        compared.append(pairs.count())
+        return confirm(texts, pairs, percent, width)
+
+    monkeypatch.setattr(near_duplicates, "confirm_pairs", counted)
+    rows = near_duplicates.find_near_duplicates(documents(texts), percent=80).collect()
+    assert all(r.kept for r in rows) and sum(compared) < len(texts) / 10
+
+
+def test_first_shingles_hold_enough_common_ones():
+    draw = random.Random(9)
+    for percent in (50, 80, 85, 100):
+        for _ in range(300):
+            both, one, other = (set(draw.sample(range(i, 3000, 3), draw.randrange(0, most))) for i, most in enumerate((300, 30, 30)))
+            a, b = sorted(both | one), sorted(both | other)
+            if both and 100 * len(both) >= percent * len(both | one | other):
+                first = set(a[: near_duplicates.first_length(len(a), percent)]) & set(b[: near_duplicates.first_length(len(b), percent)])
+                assert len(first) >= min(near_duplicates.shared_at_least(len(a), percent), near_duplicates.shared_at_least(len(b), percent)) >= 1
+
+
 def test_components_of_chains_stars_and_nothing(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (500, 501), (501, 500)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
