@@ -59,6 +59,21 @@ def test_passages_equal_a_search_of_all_strings(documents):
     assert passages.remove_repeated_passages(documents([])).count() == 0
 
 
+def test_passages_are_sent_as_text_only_where_copies_differ():
+    words = sentence(random.Random(8), 3000).split()
+    texts = [" ".join(words), " ".join([*words[:1500], "edit", *words[1501:]])]
+    blocks = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": [t]}) for i, t in enumerate(texts)]
+    found = passages._compare_anchors(pa.Table.from_batches(passages._block_anchors(iter(blocks), 50, 1))).to_pylist()
+    asked = np.concatenate([np.frombuffer(r["spans"], "<u4").reshape(-1, 3) for r in found if r["shard"] is not None])
+    assert 0 < (asked[:, 2] - asked[:, 1]).sum() < 0.1 * len(texts[0])
+
+
+def test_passages_leave_carried_columns_as_they_were(documents):
+    texts = ["a text of its own, seen once", None, "", *["one long line that is copied " * 4] * 2]
+    rows = passages.remove_repeated_passages(documents(texts), carried=["text"]).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts)) and {r.doc_id for r in rows if r.n_removed} == {4}
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(documents):
     draw = random.Random(6)
     texts = list(ODD_TEXTS)
