@@ -79,6 +79,8 @@ def test_rare_contexts_are_left_out_of_a_bounded_trie(documents):
     rows = score_texts(documents(texts), F.lit(True), max_edges=110).collect()
     scores = {r.doc_id: r.score for r in rows}
     assert scores[40] < scores[0] < 0 and len(set(round(scores[i], 9) for i in range(40))) == 1
+    want = plain_scores(texts, set(range(41)), 5)
+    assert scores == pytest.approx({i: w[-1] for i, w in want.items()}, rel=1e-9)
 
 
 def test_nothing_learned_and_empty_tables(documents):
