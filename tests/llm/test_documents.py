@@ -239,6 +239,16 @@ def test_clean_rows_keep_all_their_columns(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(200 + len(ODD_TEXTS)) if i >= 200 or i % 4]
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    # Made-up texts, more than a bounded sample would take.
+    docs = spark.range(24_000, numPartitions=4).selectExpr(
+        "id as doc_id", "concat('calm day at the lake ', id % 50, if(id % 3 = 0, ' vile scum', '')) as text"
+    )
+    model = toxicity.train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 3 = 0) as toxic"))
+    counted = docs.where("pmod(xxhash64(doc_id, 3), 1048576) / 1048576D < 2 / 3D").selectExpr("sum(size(split(text, ' ')))").first()[0]
+    assert model.seen.sum() == counted
+
+
 def test_no_toxic_examples_give_score_zero(spark, documents):
     model = toxicity.train_toxicity(documents(["a b"]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(documents(["a b", None]), model).where("score > 0.001").count() == 0
