@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.calendar import REPORTING_CALENDAR, Calendar
+from carepulse.functions.partitions import spread
 from carepulse.operators.features import composite_score, enrolled, patient_days, score_statistics, tier_of
 
 
@@ -40,8 +41,9 @@ def features_by_date(patients: DataFrame, events: DataFrame, dates: Sequence[dt.
     enters = F.get(F.filter(all_dates, lambda d: d >= F.coalesce(day, F.lit(dates[0]))), 0)
     reaches = F.filter(all_dates, lambda d: (d == F.col("enters")) | (d > F.col("enters")) & (F.datediff(d, day) <= long_days))
     entering = F.col("enters") == F.col("as_of")
+    # All dates of a patient are counted, joined and carried forward in the patient's own partition.
     counted = (
-        patient_days(events)
+        spread(patient_days(events), "patient_id")
         .withColumn("enters", enters)
         .select("patient_id", day, "typed_events", "messages", "lab_views", "enters", F.explode(reaches).alias("as_of"))
         .groupBy("patient_id", "as_of")
@@ -53,10 +55,18 @@ def features_by_date(patients: DataFrame, events: DataFrame, dates: Sequence[dt.
             F.sum(F.when(entering, F.col("lab_views"))).alias("lab_views"),
         )
     )
-    people = enrolled(patients).select("patient_id", "portal_signup_date", F.explode(all_dates).alias("as_of"))
+    figures = F.struct("events_90d", "distinct_active_days_180d", "last_day", "messages", "lab_views")
+    by_date = counted.groupBy("patient_id").agg(F.map_from_entries(F.collect_list(F.struct("as_of", figures))).alias("by_date"))
+    people = (
+        enrolled(patients).select("patient_id", "portal_signup_date")
+        .join(by_date, "patient_id", "left")
+        .select("patient_id", "portal_signup_date", "by_date", F.explode(all_dates).alias("as_of"))
+        .select("patient_id", "portal_signup_date", "as_of", F.col("by_date")[F.col("as_of")].alias("found"))
+        .select("patient_id", "portal_signup_date", "as_of", "found.*")
+    )
     so_far = Window.partitionBy("patient_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
     zero = F.lit(0).cast("long")
-    return people.join(counted, ["patient_id", "as_of"], "left").select(
+    return people.select(
         "as_of", "patient_id", "portal_signup_date",
         F.coalesce("events_90d", zero).alias("events_90d"),
         F.coalesce("distinct_active_days_180d", zero).alias("distinct_active_days_180d"),

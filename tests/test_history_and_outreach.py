@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,14 @@ def test_later_events_never_change_earlier_scores(spark):
     assert whole[dates[2], "C"][2:] == (None, None) and whole[dates[1], "A"][2] == whole[dates[0], "A"][1]
 
 
+def test_all_dates_of_a_patient_are_counted_in_one_partition(spark):
+    patients = frame(spark, "patients", [{"patient_id": "A", "portal_enrolled": True, "portal_signup_date": "2024-01-10"}])
+    events = frame(spark, "portal_events", [event(1, "A", "2024-02-01")])
+    dates = [dt.date(2024, 1, 31), dt.date(2024, 2, 29)]
+    plan = history.features_by_date(patients, events, dates)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(patient_id" in plan and not re.search(r"Exchange hashpartitioning\([^)]*as_of", plan)
+
+
 def test_unique_rank_of_tied_and_missing_values(spark):
     rows = [(i, None if i % 7 == 0 else float(i % 5)) for i in range(500)]
     ranked = unique_rank(spark.createDataFrame(rows, "k int, v double").repartition(5), [F.col("v").desc_nulls_last(), F.col("k").asc()])
