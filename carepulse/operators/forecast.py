@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.calendar import REPORTING_CALENDAR
+from carepulse.functions.partitions import spread
 from carepulse.functions.ranking import unique_rank
 from carepulse.operators.features import enrolled
 from carepulse.operators.kpis import daily_patient_events
@@ -34,7 +35,7 @@ def activity_before(patients: DataFrame, events: DataFrame, dates: Sequence[dt.d
     def within(low: int, high: int):
         return ago.between(low, high - 1)
 
-    seen = daily_patient_events(events).select("*", F.explode(near).alias("as_of")).groupBy("patient_id", "as_of").agg(
+    seen = spread(daily_patient_events(events), "patient_id").select("*", F.explode(near).alias("as_of")).groupBy("patient_id", "as_of").agg(
         F.min(F.when(ago >= 0, ago)).alias("days_since_last_active"),
         F.max(F.when(ago >= 0, ago)).alias("oldest"),
         F.count_if(within(0, 30)).alias("recent_days"),
