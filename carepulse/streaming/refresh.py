@@ -22,14 +22,17 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from carepulse.functions.calendar import REPORTING_CALENDAR, Calendar, month_of, year_month
+from carepulse.functions.partitions import spread
 from carepulse.operators import kpis
 from carepulse.operators.cleaning import latest_events
 from carepulse.sources.schemas import CAMPAIGN_RESPONSES, ENCOUNTERS, PORTAL_EVENTS, SURVEYS
@@ -57,9 +60,9 @@ def to_envelope(fact: str, df: DataFrame) -> DataFrame:
     return df.select(F.lit(fact).alias("fact"), F.col(key).alias("record_id"), F.col(day).alias("day"), *bodies)
 
 
-def from_envelope(fact: str, env: DataFrame) -> DataFrame:
-    """The fact's rows back from their envelopes, with the declared schema."""
-    return env.where(F.col("fact") == fact).select(f"{fact}.*")
+def from_envelope(fact: str, env: DataFrame, *more: str) -> DataFrame:
+    """The fact's rows back from their envelopes, with the declared schema, and ``more`` columns of the envelope."""
+    return env.where(F.col("fact") == fact).select(f"{fact}.*", *more)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -83,6 +86,13 @@ def latest_by_month(figures: DataFrame) -> DataFrame:
 
 # Stored month of rows whose date is missing or outside the calendar.
 OUTSIDE = "outside"
+# Columns that stored rows are partitioned by.
+STORED_UNDER = [T.StructField("stored_month", T.StringType()), T.StructField("batch_id", T.LongType())]
+
+
+def stored_month(day: Column, cal: Calendar) -> Column:
+    """The month under which a row of this day is stored."""
+    return F.coalesce(F.when(cal.contains(day), year_month(day)), F.lit(OUTSIDE)).alias("stored_month")
 
 
 class StoredRows:
@@ -91,29 +101,24 @@ class StoredRows:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, day: str, cal: Calendar):
         self.spark, self.path, self.day, self.cal = spark, path, day, cal
         self.columns = schema.fieldNames()
-        self.schema = T.StructType(
-            [*schema.fields, T.StructField("stored_month", T.StringType()), T.StructField("batch_id", T.LongType())]
-        )
+        self.schema = T.StructType([*schema.fields, *STORED_UNDER])
 
     def rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/rows")
 
-    def of_months(self, months: list[str]) -> DataFrame:
-        """The stored rows of these months; other months' files are not read."""
-        return self.rows().where(F.col("stored_month").isin(months)).select(*self.columns)
+    def of_months(self, rows: DataFrame, months: list[str]) -> DataFrame:
+        """Those of the stored ``rows`` that belong to these months; other months' files are not read."""
+        return rows.where(F.col("stored_month").isin(months)).select(*self.columns)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        month = F.when(self.cal.contains(F.col(self.day)), year_month(F.col(self.day)))
-        (
-            batch.select(*self.columns, F.coalesce(month, F.lit(OUTSIDE)).alias("stored_month"))
-            .hint("rebalance", "stored_month")
-            .write.mode("overwrite").partitionBy("stored_month").parquet(f"{self.path}/rows/batch_id={batch_id}")
-        )
+        batch.select(*self.columns, stored_month(F.col(self.day), self.cal)).write.mode("overwrite").partitionBy(
+            "stored_month"
+        ).parquet(f"{self.path}/rows/batch_id={batch_id}")
 
-    def refreshed(self, batch_id: int) -> tuple[list[str], DataFrame]:
-        """The months that a stored batch touches, and all rows that decide their figures."""
-        months = _months(self.rows().where(F.col("batch_id") == batch_id))
-        return months, self.of_months(months)
+    def refreshed(self, rows: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
+        """The months that a batch of the stored ``rows`` touches, and all rows that decide their figures."""
+        months = _months(rows.where(F.col("batch_id") == batch_id))
+        return months, self.of_months(rows, months)
 
 
 class StoredEvents(StoredRows):
@@ -124,23 +129,30 @@ class StoredEvents(StoredRows):
     which of the month's rows have been replaced elsewhere.
     """
 
-    def refreshed(self, batch_id: int) -> tuple[list[str], DataFrame]:
-        rows = self.rows()
-        new = rows.where(F.col("batch_id") == batch_id).select(F.col("event_id").alias("new_id")).distinct()
-        # Of earlier batches this reads the ids alone.
-        related = rows.select("event_id", "stored_month").join(new, F.col("event_id").eqNullSafe(F.col("new_id")), "left_semi")
-        months = _months(related)
-        moved = (
-            related.groupBy(F.col("event_id").alias("moved_id"))
-            .agg(F.count_distinct("stored_month").alias("months"))
-            .where("months > 1")
+    def moved_ids(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Events of the batch that have rows in several months; of earlier batches this reads the ids alone, and sends each once."""
+        month = F.coalesce(F.expr("try_cast(replace(stored_month, '-') as int)"), F.lit(0))
+        ids = rows.select("event_id", month.alias("month"), (F.col("batch_id") == batch_id).alias("arrived"))
+        return (
+            spread(ids, "event_id")
+            .groupBy(F.col("event_id").alias("moved_id"))
+            .agg(F.max("arrived").alias("arrived"), F.min("month").alias("first"), F.max("month").alias("last"))
+            .where("arrived and first < last")
+            .select("moved_id")
         )
-        self.of_months(months).join(moved, F.col("event_id").eqNullSafe(F.col("moved_id")), "left_semi").write.mode(
+
+    def refreshed(self, rows: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
+        arrived, moved = F.col("batch_id") == batch_id, self.moved_ids(rows, batch_id)
+        # Few events move. Stored, their ids are known to be few, and the rows need no shuffle to meet them.
+        moved.hint("rebalance").write.mode("overwrite").parquet(f"{self.path}/moved_ids/batch_id={batch_id}")
+        moved = self.spark.read.schema(moved.schema).parquet(f"{self.path}/moved_ids/batch_id={batch_id}")
+        rows.join(moved, F.col("event_id").eqNullSafe(F.col("moved_id")), "left_semi").drop("batch_id").write.mode(
             "overwrite"
         ).parquet(f"{self.path}/moved/batch_id={batch_id}")
-        replaced = self.spark.read.schema(self.schema).parquet(f"{self.path}/moved").select(*self.columns)
+        replaced = self.spark.read.schema(self.schema).parquet(f"{self.path}/moved")
+        months = _months(rows.where(arrived).select("stored_month").union(replaced.where(arrived).select("stored_month")))
         # Rows that stand in both are copies, and copies of an event count once.
-        return months, self.of_months(months).unionByName(replaced)
+        return months, self.of_months(rows, months).unionByName(replaced.select(*self.columns))
 
 
 def _months(rows: DataFrame) -> list[str]:
@@ -168,6 +180,8 @@ class SummaryRefresh:
         self.spark = spark
         self.store = store.rstrip("/")
         self.cal = cal
+        bodies = [T.StructField(fact, schema) for fact, (schema, _, _) in SUMMARY_FACTS.items()]
+        self.schema = T.StructType([*bodies, T.StructField("fact", T.StringType()), *STORED_UNDER])
         self.rows = {
             fact: (StoredEvents if fact == "portal_events" else StoredRows)(
                 spark, f"{self.store}/{fact}", schema, day, cal
@@ -195,17 +209,23 @@ class SummaryRefresh:
         return _triggered(writer, processing_time).start()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for fact, stored in self.rows.items():
-            stored.add(from_envelope(fact, batch), batch_id)
-        batch.unpersist()
-        for fact, figures_of in self.FIGURES.items():
-            months, rows = self.rows[fact].refreshed(batch_id)
-            figures = figures_of(rows, self.cal)
-            refreshed = _month_table(self.spark, months).join(figures, "month", "left").withColumn("batch_id", F.lit(batch_id))
-            refreshed.write.mode("overwrite").parquet(f"{self.store}/figures/{fact}/batch_id={batch_id}")
+        # One pass over the batch stores the rows of all facts.
+        batch.select("*", stored_month(F.col("day"), self.cal)).write.mode("overwrite").partitionBy("fact", "stored_month").parquet(
+            f"{self.store}/rows/batch_id={batch_id}"
+        )
+        # The store's files are listed once for all facts.
+        stored = self.spark.read.schema(self.schema).parquet(f"{self.store}/rows")
+        # The facts do not depend on each other, and the short steps of one leave room for the others.
+        with ThreadPoolExecutor(len(self.FIGURES)) as facts:
+            list(facts.map(inheritable_thread_target(self.spark)(lambda fact: self._refresh(fact, stored, batch_id)), self.FIGURES))
         self.summary().write.mode("overwrite").parquet(f"{self.store}/summary/batch_id={batch_id}")
 
+    def _refresh(self, fact: str, stored: DataFrame, batch_id: int) -> None:
+        months, rows = self.rows[fact].refreshed(from_envelope(fact, stored, "stored_month", "batch_id"), batch_id)
+        figures = self.FIGURES[fact](rows, self.cal)
+        refreshed = _month_table(self.spark, months).join(figures, "month", "left").withColumn("batch_id", F.lit(batch_id))
+        refreshed.write.mode("overwrite").parquet(f"{self.store}/figures/{fact}/batch_id={batch_id}")
+
     def _figures(self, fact: str) -> DataFrame:
         empty = figures_schema(self.spark, self.FIGURES[fact], fact, self.cal)
         return latest_by_month(_read_or_empty(self.spark, f"{self.store}/figures/{fact}", empty))
@@ -267,7 +287,7 @@ class MonthlyActivesRefresh:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.events.add(batch, batch_id)
-        months, rows = self.events.refreshed(batch_id)
+        months, rows = self.events.refreshed(self.events.rows(), batch_id)
         counts = latest_events(rows, ["patient_id", "event_date"]).groupBy(month_of(F.col("event_date")).alias("month")).agg(
             F.count_distinct("patient_id").alias("active_users"), F.count("*").alias("portal_events")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carepulse.operators import kpis, slicing
 from carepulse.plans import reports
 from carepulse.sources.tables import read_table
-from carepulse.streaming.refresh import MonthlyActivesRefresh, SummaryRefresh, SUMMARY_FACTS
+from carepulse.streaming.refresh import MonthlyActivesRefresh, SummaryRefresh, SUMMARY_FACTS, to_envelope
 from tests.conftest import frame
 
 
@@ -157,3 +157,25 @@ def test_a_replayed_batch_does_not_count_twice(spark):
     first = refresh.result().collect()
     refresh.process_batch(batch, 0)
     assert refresh.result().collect() == first
+
+
+def test_finding_moved_events_sends_each_stored_id_once(spark):
+    refresh = MonthlyActivesRefresh(spark, f"{tempfile.mkdtemp(prefix='carepulse-moved-')}/store")
+    events = _events(spark)
+    refresh.events.add(events.where("recorded_at < '2024-02-01'"), 0)
+    refresh.events.add(events.where("recorded_at >= '2024-02-01'"), 1)
+    moved = refresh.events.moved_ids(refresh.events.rows(), 1)
+    plan = moved._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert [r.moved_id for r in moved.collect()] == ["E1"]
+
+
+def test_a_batch_of_all_facts_is_stored_in_one_pass(spark):
+    store = f"{tempfile.mkdtemp(prefix='carepulse-pass-')}/store"
+    refresh = SummaryRefresh(spark, store)
+    batch = to_envelope("portal_events", _events(spark)).unionByName(
+        to_envelope("surveys", frame(spark, "surveys", [{"survey_id": "S1", "patient_id": "A", "survey_date": "2024-01-10", "nps_score": 10}]))
+    )
+    refresh.process_batch(batch, 0)
+    stored = spark.read.parquet(f"{store}/rows/batch_id=0").groupBy("fact").count().collect()
+    assert {r["fact"]: r["count"] for r in stored} == {"portal_events": 7, "surveys": 1}
