@@ -106,9 +106,9 @@ class StoredRows:
     def rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/rows")
 
-    def of_months(self, rows: DataFrame, months: list[str]) -> DataFrame:
-        """Those of the stored ``rows`` that belong to these months; other months' files are not read."""
-        return rows.where(F.col("stored_month").isin(months)).select(*self.columns)
+    def of_months(self, months: list[str], rows: DataFrame | None = None) -> DataFrame:
+        """The stored rows of these months; other months' files are not read. ``rows`` are the stored rows, if read already."""
+        return (self.rows() if rows is None else rows).where(F.col("stored_month").isin(months)).select(*self.columns)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         batch.select(*self.columns, stored_month(F.col(self.day), self.cal)).write.mode("overwrite").partitionBy(
@@ -118,7 +118,7 @@ class StoredRows:
     def refreshed(self, rows: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
         """The months that a batch of the stored ``rows`` touches, and all rows that decide their figures."""
         months = _months(rows.where(F.col("batch_id") == batch_id))
-        return months, self.of_months(rows, months)
+        return months, self.of_months(months, rows)
 
 
 class StoredEvents(StoredRows):
@@ -152,7 +152,7 @@ class StoredEvents(StoredRows):
         replaced = self.spark.read.schema(self.schema).parquet(f"{self.path}/moved")
         months = _months(rows.where(arrived).select("stored_month").union(replaced.where(arrived).select("stored_month")))
         # Rows that stand in both are copies, and copies of an event count once.
-        return months, self.of_months(rows, months).unionByName(replaced.select(*self.columns))
+        return months, self.of_months(months, rows).unionByName(replaced.select(*self.columns))
 
 
 def _months(rows: DataFrame) -> list[str]:
