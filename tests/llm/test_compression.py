@@ -6,8 +6,11 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +93,15 @@ def test_nothing_learned_and_empty_tables(documents):
     assert row.score == pytest.approx(-3 * math.log10(256)) and row.base_score == pytest.approx(0.0)
     twice = documents(["a b"]).union(documents(["a b"]))
     assert len({tuple(r) for r in score_texts(twice, F.lit(True)).collect()}) == 1
+
+
+def test_a_block_is_counted_in_little_more_memory_than_its_contexts_take():
+    draw = np.random.default_rng(3)
+    texts = pa.array(["".join(draw.choice(["a tale ", "of two ", "cities "], 9000)) for _ in range(64)])
+    batch = pa.record_batch([texts, pa.array([True] * 64)], ["text", "learn"])
+    tracemalloc.start()
+    counted = sum(b.column("seen").to_numpy().sum() for b in compression._count_edges(iter([batch]), 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 64 * (9000 * 7 + 1)
+    assert peak < 15 * texts.nbytes
