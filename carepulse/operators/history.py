@@ -43,7 +43,7 @@ def features_by_date(patients: DataFrame, events: DataFrame, dates: Sequence[dt.
     entering = F.col("enters") == F.col("as_of")
     # All dates of a patient are counted, joined and carried forward in the patient's own partition.
     counted = (
-        spread(patient_days(events), "patient_id")
+        spread(patient_days(events, even=True), "patient_id")
         .withColumn("enters", enters)
         .select("patient_id", day, "typed_events", "messages", "lab_views", "enters", F.explode(reaches).alias("as_of"))
         .groupBy("patient_id", "as_of")
@@ -84,6 +84,7 @@ def score_history(features: DataFrame) -> DataFrame:
     stats = features.groupBy("as_of").agg(*score_statistics())
     # One row for each date.
     scored = features.join(F.broadcast(stats), "as_of").select("as_of", "patient_id", composite_score().alias("engagement_score"))
+    scored = spread(scored, "patient_id")
     label, order = tier_of(F.col("engagement_score"))
     tiers = scored.select("*", label.alias("engagement_tier"), order.alias("tier_order"))
     before = Window.partitionBy("patient_id").orderBy("as_of")

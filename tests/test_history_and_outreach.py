@@ -61,6 +61,21 @@ def test_all_dates_of_a_patient_are_counted_in_one_partition(spark):
     assert "Exchange hashpartitioning(patient_id" in plan and not re.search(r"Exchange hashpartitioning\([^)]*as_of", plan)
 
 
+def test_events_and_scores_are_dealt_out_before_they_are_sorted(spark):
+    patients = frame(spark, "patients", [{"patient_id": "A", "portal_enrolled": True, "portal_signup_date": "2024-01-10"}])
+    events = frame(spark, "portal_events", [event(1, "A", "2024-02-01")])
+    features = history.features_by_date(patients, events, [dt.date(2024, 1, 31), dt.date(2024, 2, 29)])
+    stored = spark.createDataFrame(features.collect(), features.schema)
+
+    def exchange_below(df, node):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return re.search(r"Exchange .*", plan[plan.rindex(node) :])[0]
+
+    assert re.match(r"Exchange hashpartitioning\(event_id.* REPARTITION_BY_NUM", exchange_below(features, "WindowGroupLimit"))
+    assert re.match(r"Exchange hashpartitioning\(patient_id#\d+, event_date.* REPARTITION_BY_NUM", exchange_below(features, "HashAggregate"))
+    assert re.match(r"Exchange hashpartitioning\(patient_id.* REPARTITION_BY_NUM", exchange_below(history.score_history(stored), "Window [lag"))
+
+
 def test_unique_rank_of_tied_and_missing_values(spark):
     rows = [(i, None if i % 7 == 0 else float(i % 5)) for i in range(500)]
     ranked = unique_rank(spark.createDataFrame(rows, "k int, v double").repartition(5), [F.col("v").desc_nulls_last(), F.col("k").asc()])
